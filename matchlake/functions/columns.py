@@ -98,3 +98,24 @@ def safe_ratio(num: str | Column, den: str | Column) -> Column:
     """num / den as double, NULL when den is 0 or NULL."""
     n, d = _col(num), _col(den)
     return F.when(d > 0, n.cast("double") / d)
+
+
+def first_per_key(arr: str | Column, key: str) -> Column:
+    """Array elements whose ``key`` field did not occur in an earlier element (NULL-safe)."""
+    a = _col(arr)
+    return F.filter(a, lambda p, i: ~F.exists(F.slice(a, 1, i), lambda q: q[key].eqNullSafe(p[key])))
+
+
+def count_mismatched(a: str | Column, b: str | Column, key: str) -> Column:
+    """Keys present in only one of two arrays, or whose elements differ (NULL-safe).
+
+    Both arrays should hold one element per key (see :func:`first_per_key`);
+    the comparison runs inside the row, so no shuffle is needed.
+    """
+    x, y = _col(a), _col(b)
+    keys = F.array_distinct(F.concat(F.transform(x, lambda p: p[key]), F.transform(y, lambda p: p[key])))
+
+    def at(arr: Column, k: Column) -> Column:
+        return F.try_element_at(F.filter(arr, lambda p: p[key].eqNullSafe(k)), F.lit(1))
+
+    return F.size(F.filter(keys, lambda k: ~at(x, k).eqNullSafe(at(y, k))))
