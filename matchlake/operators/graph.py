@@ -2,9 +2,8 @@
 
 Each iteration is one join plus one aggregation; only a single number (the
 change since the last iteration) is brought to the driver to decide whether to
-stop.  Lineage is cut every few iterations with ``checkpoint()`` into the
-session's checkpoint folder, so a lost executor recomputes at most those
-iterations.
+stop.  Every iteration's state is written as a table into the session's
+checkpoint folder and read back, which cuts the lineage each time.
 """
 
 from __future__ import annotations
@@ -12,15 +11,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlake.session import checkpoint_root
+from matchlake.operators.tables import remove_tree
+from matchlake.session import run_dir
 
-CHECKPOINT_EVERY = 5
+# Node-indexed vectors up to this many rows are broadcast to the tasks.
+BROADCAST_NODES = 2_000_000
 
 
-def _cut(df: DataFrame, i: int) -> DataFrame:
-    if i % CHECKPOINT_EVERY == 0:
-        return df.checkpoint(eager=True)
-    return df.persist()
+class _Steps:
+    """Writes each iteration's state as a table under the checkpoint folder and reads it back.
+
+    Reading the written table starts a fresh lineage, so an iteration's plan
+    never grows and a lost executor recomputes at most one iteration.  The
+    folder of an iteration is removed once the next one is written.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.root = run_dir(spark, name)
+        self.prev: str | None = None
+
+    def save(self, df: DataFrame, i: int) -> DataFrame:
+        path = f"{self.root}/{i}"
+        df.write.mode("overwrite").parquet(path)
+        out = self.spark.read.parquet(path)
+        if self.prev is not None:
+            remove_tree(self.spark, self.prev)
+        self.prev = path
+        return out
 
 
 def pagerank(spark: SparkSession, nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
@@ -33,30 +51,32 @@ def pagerank(spark: SparkSession, nodes: DataFrame, edges: DataFrame, damping: f
     every node also receives (1 - damping) / N.  Starts uniform and stops when
     the L1 change falls below ``tol``.
     """
-    checkpoint_root(spark)
+    steps = _Steps(spark, "pagerank")
     n = nodes.count()
     if n == 0:
         return nodes.select("id", F.lit(0.0).alias("rank_value"))
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
-    norm = edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("_out")).alias("p")).persist()
+    norm = edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("_out")).alias("p"))
+    norm = _Steps(spark, "pagerank_edges").save(norm, 0)
     nd = nodes.join(out_w.select(F.col("src").alias("id"), F.lit(False).alias("_dangling")), "id", "left").select(
-        "id", F.coalesce("_dangling", F.lit(True)).alias("dangling")).persist()
-    ranks = nd.select("id", "dangling", F.lit(1.0 / n).alias("r"))
-    ranks = _cut(ranks, 0)
+        "id", F.coalesce("_dangling", F.lit(True)).alias("dangling"))
+    ranks = steps.save(nd.select("id", "dangling", F.lit(1.0 / n).alias("r"), F.lit(0.0).alias("_old")), 0)
     dangling_mass = ranks.where("dangling").agg(F.sum("r")).first()[0] or 0.0
+    # The rank vector has one row per node; it is broadcast when the node count
+    # (known exactly) is small, so the edge list is never shuffled to meet it.
+    small = n <= BROADCAST_NODES
     for i in range(1, max_iter + 1):
         base = (damping * dangling_mass + (1.0 - damping)) / n
-        flow = norm.join(ranks.select(F.col("id").alias("src"), "r"), "src").groupBy("dst").agg(
-            F.sum(F.col("p") * F.col("r")).alias("_in"))
-        new = ranks.join(flow.withColumnRenamed("dst", "id"), "id", "left").select(
-            "id", "dangling", F.col("r").alias("_old"),
-            (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("r"))
-        new = _cut(new, i)
-        change, dangling_mass = new.agg(
+        r_src = ranks.select(F.col("id").alias("src"), "r")
+        flow = norm.join(F.broadcast(r_src) if small else r_src, "src").groupBy("dst").agg(
+            F.sum(F.col("p") * F.col("r")).alias("_in")).withColumnRenamed("dst", "id")
+        new = ranks.drop("_old").join(F.broadcast(flow) if small else flow, "id", "left").select(
+            "id", "dangling", (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("r"),
+            F.col("r").alias("_old"))
+        ranks = steps.save(new, i)
+        change, dangling_mass = ranks.agg(
             F.sum(F.abs(F.col("r") - F.col("_old"))), F.sum(F.when(F.col("dangling"), F.col("r")))).first()
         change, dangling_mass = change or 0.0, dangling_mass or 0.0
-        ranks.unpersist()
-        ranks = new.drop("_old")
         if change < tol:
             break
     return ranks.select("id", F.col("r").alias("rank_value"))
@@ -71,22 +91,19 @@ def connected_components(spark: SparkSession, memberships: DataFrame, max_iter:
     node's label to its groups and back (min-label propagation, two partial
     aggregations), so no group or component is gathered in one task.
     """
-    checkpoint_root(spark)
-    m = memberships.select("node", "group").distinct().persist()
-    labels = m.select("node").distinct().select("node", F.col("node").alias("label"))
-    labels = _cut(labels, 0)
+    m = _Steps(spark, "components_edges").save(memberships.select("node", "group").distinct(), 0)
+    steps = _Steps(spark, "components")
+    labels = steps.save(m.select("node").distinct().select("node", F.col("node").alias("label"),
+                                                          F.lit(True).alias("_moved")), 0)
     for i in range(1, max_iter + 1):
-        group_min = m.join(labels, "node").groupBy("group").agg(F.min("label").alias("_g"))
+        cur = labels.select("node", "label")
+        group_min = m.join(cur, "node").groupBy("group").agg(F.min("label").alias("_g"))
         node_min = m.join(group_min, "group").groupBy("node").agg(F.min("_g").alias("_n"))
-        new = labels.join(node_min, "node").select(
+        new = cur.join(node_min, "node").select(
             "node", F.least("label", "_n").alias("label"), (F.col("_n") < F.col("label")).alias("_moved"))
-        new = _cut(new, i)
-        moved = new.where("_moved").limit(1).count()
-        labels.unpersist()
-        labels = new.drop("_moved")
-        if moved == 0:
+        labels = steps.save(new, i)
+        if labels.where("_moved").limit(1).count() == 0:
             break
-    m.unpersist()
     return labels.select("node", F.col("label").alias("component"))
 
 

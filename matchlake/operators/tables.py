@@ -4,7 +4,7 @@ Plain Parquet has no merge, so ``keyed_upsert`` implements copy-on-write per
 partition: it reads only the partitions a batch touches, keeps the newest row
 per key and overwrites just those partitions (dynamic partition overwrite).
 The partition columns must be a function of the key, so a key never moves
-between partitions; the default lake layout hashes ``match_id`` into buckets.
+between partitions.
 """
 
 from __future__ import annotations
@@ -30,6 +30,20 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries in a folder (empty when it does not exist)."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(p)]
+
+
+def remove_tree(spark: SparkSession, path: str) -> None:
+    """Delete a folder this library wrote earlier in the same run."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> bool:
     fs, s = _fs(spark, src)
     _, d = _fs(spark, dst)
@@ -72,36 +86,48 @@ def precombine(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     return latest.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in payload]).select(*df.columns)
 
 
-def keyed_upsert(spark: SparkSession, batch: DataFrame, path: str, keys: list[str], order: list[str],
+def upsert_merge(spark: SparkSession, batch: DataFrame, path: str, keys: list[str], order: list[str],
                  partition_by: list[str], schema: T.StructType | None = None) -> DataFrame:
-    """Upsert ``batch`` into the Parquet table at ``path``; returns the replaced rows.
-
-    1. precombine the batch to one row per key;
-    2. read the stored rows of the partitions the batch touches (a semi join on
-       the partition columns, so only those directories are scanned);
-    3. keep the newest row per key across stored and incoming rows;
-    4. overwrite only the touched partitions.
-
-    The merged partitions are checkpointed before the overwrite, which cuts the
-    lineage to the files being replaced.  Upserting the same batch twice leaves
-    the table unchanged.  The rows that were replaced (stored versions that
-    lost to an incoming row) are returned for incremental consumers.
+    """Decide an upsert without writing it.
+
+    Returns every incoming row (precombined to one per key) and every stored row
+    of the partitions the batch touches, with ``_src`` (0 stored, 1 incoming)
+    and ``_keep`` (true for the newest row per key; a stored row wins a tie, so
+    replaying a batch changes nothing).  Only the touched partitions are read:
+    the semi join on the partition columns lets Spark prune the others.  The
+    result is checkpointed, which fixes the decision and cuts its lineage to the
+    files about to be replaced.
     """
-    incoming = precombine(batch, keys, order)
+    incoming = precombine(batch, keys, order).withColumn("_src", F.lit(1))
     if not path_exists(spark, path):
-        partitioned_layout(incoming, path, partition_by)
-        return spark.createDataFrame([], incoming.schema)
-    stored = spark.read.schema(schema or incoming.schema).parquet(path)
+        return incoming.withColumn("_keep", F.lit(True)).checkpoint(eager=True)
+    cols = [c for c in incoming.columns if c != "_src"]
+    stored = spark.read.schema(schema or incoming.drop("_src").schema).parquet(path)
     touched = incoming.select(*partition_by).distinct()
-    stored_touched = stored.join(touched, partition_by, "left_semi").select(*incoming.columns)
-    w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in order])
-    both = (stored_touched.withColumn("_src", F.lit(0))
-            .unionByName(incoming.withColumn("_src", F.lit(1))))
-    ranked = both.withColumn("_rn", F.row_number().over(w)).checkpoint(eager=True)
-    merged = ranked.where(F.col("_rn") == 1).drop("_rn", "_src")
-    replaced = ranked.where((F.col("_rn") > 1) & (F.col("_src") == 0)).drop("_rn", "_src")
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
-    return replaced
+    stored_touched = stored.join(touched, partition_by, "left_semi").select(*cols).withColumn("_src", F.lit(0))
+    w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in order], F.col("_src").asc())
+    both = stored_touched.unionByName(incoming)
+    return both.withColumn("_keep", F.row_number().over(w) == 1).checkpoint(eager=True)
+
+
+def write_merge(merge: DataFrame, path: str, partition_by: list[str]) -> None:
+    """Overwrite the touched partitions with the kept rows of an :func:`upsert_merge`."""
+    kept = merge.where(F.col("_keep")).drop("_src", "_keep")
+    (kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_by).parquet(path))
+
+
+def keyed_upsert(spark: SparkSession, batch: DataFrame, path: str, keys: list[str], order: list[str],
+                 partition_by: list[str], schema: T.StructType | None = None) -> DataFrame:
+    """Upsert ``batch`` into the Parquet table at ``path``; returns the merge decision.
+
+    Copy-on-write per partition: precombine the batch, read the stored rows of
+    the touched partitions, keep the newest row per key, overwrite only those
+    partitions.  Upserting the same batch twice leaves the table unchanged.
+    """
+    merge = upsert_merge(spark, batch, path, keys, order, partition_by, schema)
+    write_merge(merge, path, partition_by)
+    return merge
 
 
 def compact_layout(spark: SparkSession, src: str, dst: str, partition_by: list[str], derive: dict[str, Column],
