@@ -87,24 +87,40 @@ def connected_components(spark: SparkSession, memberships: DataFrame, max_iter:
 
     ``memberships`` has ``node`` and ``group`` (e.g. account and match).  Two
     nodes are linked when they share a group.  Returns (node, component) with
-    the component named by its smallest node id.  Each iteration sends every
-    node's label to its groups and back (min-label propagation, two partial
-    aggregations), so no group or component is gathered in one task.
+    the component named by its smallest node id.
+
+    Labels live on groups.  Only nodes that belong to two or more groups can
+    join groups, so each round moves labels through those connector
+    memberships only: every connector takes the smallest label of its groups
+    and every group the smallest label of its connectors.  Each round also
+    jumps every label to its label's label, which shortens the paths a label
+    still has to travel, so few rounds are needed even for long chains.  No
+    group or component is gathered in one task.
     """
     m = _Steps(spark, "components_edges").save(memberships.select("node", "group").distinct(), 0)
+    connectors = m.groupBy("node").agg(F.count(F.lit(1)).alias("_k")).where(F.col("_k") > 1).select("node")
+    cm = _Steps(spark, "components_links").save(m.join(connectors, "node"), 0)
     steps = _Steps(spark, "components")
-    labels = steps.save(m.select("node").distinct().select("node", F.col("node").alias("label"),
-                                                          F.lit(True).alias("_moved")), 0)
+    labels = steps.save(cm.select("group").distinct().select(
+        "group", F.col("group").alias("label"), F.lit(True).alias("_moved")), 0)
     for i in range(1, max_iter + 1):
-        cur = labels.select("node", "label")
-        group_min = m.join(cur, "node").groupBy("group").agg(F.min("label").alias("_g"))
-        node_min = m.join(group_min, "group").groupBy("node").agg(F.min("_g").alias("_n"))
-        new = cur.join(node_min, "node").select(
-            "node", F.least("label", "_n").alias("label"), (F.col("_n") < F.col("label")).alias("_moved"))
+        cur = labels.select("group", "label")
+        per_node = cm.join(cur, "group").groupBy("node").agg(F.min("label").alias("_c"))
+        per_group = cm.join(per_node, "node").groupBy("group").agg(F.min("_c").alias("_g"))
+        step = cur.join(per_group, "group", "left").select(
+            "group", F.least("label", F.coalesce("_g", "label")).alias("label"))
+        parent = step.select(F.col("group").alias("label"), F.col("label").alias("_pl"))
+        jumped = step.join(parent, "label", "left").select("group", F.least("label", F.coalesce("_pl", "label")).alias("label"))
+        new = jumped.join(cur.withColumnRenamed("label", "_old"), "group").select(
+            "group", "label", (F.col("label") < F.col("_old")).alias("_moved"))
         labels = steps.save(new, i)
         if labels.where("_moved").limit(1).count() == 0:
             break
-    return labels.select("node", F.col("label").alias("component"))
+    group_label = m.join(labels.select("group", "label"), "group", "left").select(
+        "node", F.coalesce("label", "group").alias("_gl"))
+    node_label = group_label.groupBy("node").agg(F.min("_gl").alias("_gl"))
+    smallest = node_label.groupBy("_gl").agg(F.min("node").alias("component"))
+    return node_label.join(smallest, "_gl").select("node", "component")
 
 
 def dense_ids(spark: SparkSession, keys: DataFrame, key: str, out: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -72,12 +72,18 @@ def _lag_messages(spark: SparkSession, base_dir: str) -> DataFrame:
 def capture_lag_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
     """Commit-to-capture lag per UTC commit day: count, min, lower median, max and mean."""
     m = _lag_messages(spark, base_dir)
-    return m.groupBy("day").agg(
-        F.count(F.lit(1)).alias("messages"),
+    # Exact lower median without sorting a day's messages: count each distinct
+    # lag per day (partial aggregation), then walk the distinct lags in order.
+    per_lag = m.groupBy("day", "lag_ms").agg(F.count(F.lit(1)).alias("_n"))
+    w = Window.partitionBy("day").orderBy("lag_ms")
+    per_lag = per_lag.withColumn("_cum", F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, 0))).withColumn(
+        "_total", F.sum("_n").over(Window.partitionBy("day")))
+    return per_lag.groupBy("day").agg(
+        F.sum("_n").alias("messages"),
         F.min("lag_ms").alias("min_lag_ms"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY lag_ms)").cast("bigint").alias("median_lag_ms"),
+        F.min(F.when(F.col("_cum") * 2 >= F.col("_total"), F.col("lag_ms"))).alias("median_lag_ms"),
         F.max("lag_ms").alias("max_lag_ms"),
-        F.avg("lag_ms").alias("avg_lag_ms"),
+        (F.sum(F.col("lag_ms") * F.col("_n")) / F.sum("_n")).alias("avg_lag_ms"),
     )
 
 

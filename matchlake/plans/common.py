@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from matchlake.functions.columns import player_outcome, side, utc_date
 from matchlake.schemas import HERO_MARKER, ITEM_MARKER
 from matchlake.session import prepare
-from matchlake.sources.details import current_documents, player_rows
+from matchlake.sources.details import current_documents, player_rows, slim_details
 from matchlake.sources.tables import read_table
 
 
@@ -17,8 +17,9 @@ def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return read_table(spark, base_dir, name)
 
 
-def current_docs(spark: SparkSession, base_dir: str) -> DataFrame:
-    return current_documents(table(spark, base_dir, "match_details"))
+def current_docs(spark: SparkSession, base_dir: str, player_fields: list[str] | None = None) -> DataFrame:
+    """Current document per match, reading only the match fields and ``player_fields``."""
+    return current_documents(slim_details(table(spark, base_dir, "match_details"), player_fields))
 
 
 def current_players(spark: SparkSession, base_dir: str, **kwargs) -> DataFrame:

@@ -46,7 +46,7 @@ def item_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def daily_match_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Matches, mean duration and players per UTC day and lobby type, each match once."""
-    d = current_docs(spark, base_dir)
+    d = current_docs(spark, base_dir, ["player_slot"])
     return d.groupBy(utc_date("result.start_time").alias("day"), F.col("result.lobby_type").alias("lobby_type")).agg(
         F.count(F.lit(1)).alias("matches"),
         F.avg("result.duration").alias("avg_duration"),
@@ -56,7 +56,7 @@ def daily_match_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def duration_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
     """Matches per five-minute duration bucket, with first-side wins and unknown results."""
-    d = current_docs(spark, base_dir).where(F.col("result.duration").isNotNull())
+    d = current_docs(spark, base_dir, ["player_slot"]).where(F.col("result.duration").isNotNull())
     bucket = (F.floor(F.col("result.duration") / 300) * 300).cast("int")
     return d.groupBy(bucket.alias("bucket_start")).agg(
         F.count(F.lit(1)).alias("matches"),
@@ -75,7 +75,7 @@ def _count_players(pred) -> F.Column:
 
 def anonymous_share_per_match(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per match: roster size, placeholder accounts, NULL accounts and the placeholder share."""
-    d = current_docs(spark, base_dir)
+    d = current_docs(spark, base_dir, ["account_id"])
     anon = _count_players(lambda p: p["account_id"] == F.lit(PLACEHOLDER_ACCOUNT))
     return d.select(
         "match_id",
@@ -93,7 +93,7 @@ def match_summary_rows(spark: SparkSession, base_dir: str) -> DataFrame:
         F.min("fetched_at").alias("first_fetched_at"),
         F.max("fetched_at").alias("last_fetched_at"),
     )
-    cur = current_docs(spark, base_dir).select(
+    cur = current_docs(spark, base_dir, ["player_slot", "account_id"]).select(
         "match_id",
         epoch_to_timestamp("result.start_time").alias("start_time"),
         F.col("result.radiant_win").alias("radiant_win"),

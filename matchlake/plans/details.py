@@ -15,7 +15,8 @@ from matchlake.plans.common import hero_dimension, item_dimension, table
 from matchlake.schemas import ITEM_SLOTS, PLAYER_FIELDS, STAGING_COLUMNS, STAGING_SCHEMA, TOPIC_SCHEMA
 from matchlake.session import run_dir
 from matchlake.sources.changes import decoded_events
-from matchlake.sources.details import current_documents, first_documents, player_rows, rejected_details, usable_details
+from matchlake.sources.details import (
+    current_documents, first_documents, player_rows, rejected_details, slim_details, usable_details)
 
 
 def staging_rows(details: DataFrame) -> DataFrame:
@@ -56,7 +57,7 @@ def staging_change_capture(spark: SparkSession, base_dir: str, out_dir: str | No
 
 
 def _loadout_rows(spark: SparkSession, base_dir: str, with_position: bool = False) -> DataFrame:
-    docs = current_documents(table(spark, base_dir, "match_details"))
+    docs = current_documents(slim_details(table(spark, base_dir, "match_details")))
     p = player_rows(docs, with_position=with_position)
     heroes = hero_dimension(spark, base_dir)
     items = item_dimension(spark, base_dir)
@@ -112,7 +113,7 @@ def refetch_change_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     selections are both partitioned by match id, so the join adds no shuffle);
     slots are then compared inside the row.
     """
-    details = table(spark, base_dir, "match_details")
+    details = slim_details(table(spark, base_dir, "match_details"))
     slim_type = "array<struct<" + ", ".join(
         f"{f}: {'bigint' if f == 'account_id' else 'int'}" for f in PLAYER_FIELDS) + ">>"
 

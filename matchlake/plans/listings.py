@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from matchlake.functions.columns import count_mismatched, first_per_key
 from matchlake.plans.common import table
 from matchlake.session import run_dir
-from matchlake.sources.details import current_documents, usable_details
+from matchlake.sources.details import current_documents, slim_details, usable_details
 from matchlake.sources.listings import listed_ids, listed_matches, parse_listings
 
 DAILY_QUOTA = 100_000
@@ -64,7 +64,7 @@ def listed_detail_resolution(spark: SparkSession, base_dir: str) -> DataFrame:
     details = table(spark, base_dir, "match_details")
     fetched_stats = usable_details(details).groupBy(F.col("result.match_id").alias("match_id")).agg(
         F.count_distinct("file_name").alias("fetches"))
-    current = current_documents(details).select(
+    current = current_documents(slim_details(details, ["player_slot"])).select(
         "match_id", "file_name", "fetched_at",
         F.coalesce(F.size("result.players"), F.lit(0)).alias("player_count"))
     fetched = current.join(fetched_stats, "match_id").withColumn("_fetched", F.lit(True))
@@ -84,7 +84,8 @@ def listing_roster_consistency(spark: SparkSession, base_dir: str) -> DataFrame:
     entries = listed_matches(_listings(spark, base_dir)).where(F.col("match_id").isNotNull())
     latest = entries.groupBy("match_id").agg(
         F.max_by("players", F.struct("polled_at", "file_name", F.col("entry_index") * -1)).alias("lp"))
-    details = current_documents(table(spark, base_dir, "match_details")).select(
+    details = current_documents(slim_details(table(spark, base_dir, "match_details"),
+                                             ["player_slot", "account_id", "hero_id"])).select(
         "match_id", F.col("result.players").alias("dp"))
     j = latest.join(details, "match_id")
 

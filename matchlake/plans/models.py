@@ -28,7 +28,7 @@ def fit_win_model(labelled: DataFrame, reg: float = 0.02):
     from pyspark.ml.classification import LogisticRegression
 
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, elasticNetParam=0.0,
-                            maxIter=200, standardization=False)
+                            maxIter=100, tol=1e-6, standardization=False)
     return lr.fit(labelled)
 
 
@@ -40,13 +40,14 @@ def win_probability_model(spark: SparkSession, base_dir: str, reg: float = 0.02)
     """
     from pyspark.ml.functions import vector_to_array
 
-    docs = current_docs(spark, base_dir).where(F.size("result.players") > 0)
+    docs = current_docs(spark, base_dir, ["player_slot"]).where(F.size("result.players") > 0)
     players = current_players(spark, base_dir)
     max_hero = players.agg(F.max("hero_id")).first()[0] or 0
     feats = hero_pick_features(players, max_hero + 1)
     matches = docs.select("match_id", F.col("result.radiant_win").alias("radiant_win"))
     data = matches.join(feats, "match_id").unionByName(
         _zero_features(matches.join(feats, "match_id", "left_anti"), max_hero + 1))
+    data = data.persist()
     labelled = data.where(F.col("radiant_win").isNotNull()).withColumn("label", F.col("radiant_win").cast("double"))
     model = fit_win_model(labelled, reg)
     scored = model.transform(data)
@@ -71,10 +72,10 @@ def item_build_clusters(spark: SparkSession, base_dir: str, k: int = 8, top_item
     from pyspark.ml.feature import CountVectorizer
 
     p = current_players(spark, base_dir).select("win", item_id_set().alias("ids"))
-    p = p.withColumn("tokens", F.transform("ids", lambda x: x.cast("string")))
+    p = p.withColumn("tokens", F.transform("ids", lambda x: x.cast("string"))).persist()
     cv = CountVectorizer(inputCol="tokens", outputCol="features", binary=True, minDF=1.0).fit(p)
-    vec = cv.transform(p)
-    km = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster_id", maxIter=40).fit(vec)
+    vec = cv.transform(p).persist()
+    km = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster_id", maxIter=20, tol=1e-4).fit(vec)
     assigned = km.transform(vec).select("cluster_id", "win", "ids").persist()
     total = assigned.count()
     sizes = assigned.groupBy("cluster_id").agg(

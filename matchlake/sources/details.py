@@ -14,6 +14,23 @@ from pyspark.sql import functions as F
 from matchlake.schemas import MATCH_FIELDS, PLAYER_FIELDS
 
 
+def slim_details(details: DataFrame, player_fields: list[str] | None = None) -> DataFrame:
+    """Detail rows reduced to the match fields and the named player fields.
+
+    The projection sits directly on the scan, so the Parquet reader skips all
+    other fields, above all each player's ability-upgrade list.  The result keeps
+    the shape (file_name, fetched_at, result{..., players[...]}) every other
+    function here expects; NULL results and NULL player lists stay NULL.
+    """
+    fields = player_fields or PLAYER_FIELDS
+    r = F.col("result")
+    players = F.arrays_zip(*[F.col(f"result.players.{f}").alias(f) for f in fields])
+    kept = ["match_id", "start_time", "radiant_win", "duration", "cluster", "lobby_type", "error"]
+    result = F.when(r.isNotNull(), F.struct(*[r[c].alias(c) for c in kept],
+                                            F.when(r["players"].isNotNull(), players).alias("players")))
+    return details.select("file_name", "fetched_at", result.alias("result"))
+
+
 def usable_details(details: DataFrame) -> DataFrame:
     """Rows whose result parsed, has a match id and is not an error."""
     r = F.col("result")
@@ -54,22 +71,22 @@ def player_rows(documents: DataFrame, extra_player_fields: list[str] | None = No
                 with_position: bool = False) -> DataFrame:
     """One row per element of ``result.players``: 16 player and 6 match fields.
 
-    The match fields are pushed into each element with one ``transform`` and the
-    array is expanded with ``inline``; this is a projection and a generator in
-    one stage, with no shuffle.  Documents with a NULL or empty list give no
-    rows.  With ``with_position`` the element's 0-based index is kept as
+    Each player field is taken as its own array (``result.players.<field>``),
+    the arrays are zipped and expanded with ``inline`` beside the match fields:
+    one projection and one generator, no shuffle.  Addressing fields this way
+    lets the Parquet reader skip every player field that is not needed (the
+    ability-upgrade lists above all).  Documents with a NULL or empty list give
+    no rows.  With ``with_position`` the element's 0-based index is kept as
     ``position``.
     """
     fields = PLAYER_FIELDS + [f for f in (extra_player_fields or []) if f not in PLAYER_FIELDS]
-
-    def element(p, i):
-        cols = [p[f].alias(f) for f in fields]
-        cols += [F.col(f"result.{m}").alias(m) for m in MATCH_FIELDS]
-        if with_position:
-            cols.append(i.alias("position"))
-        return F.struct(*cols)
-
-    return documents.select(F.inline(F.transform(F.col("result.players"), element)))
+    arrays = [F.col(f"result.players.{f}").alias(f) for f in fields]
+    if with_position:
+        n = F.size("result.players")
+        arrays.append(F.when(n > 0, F.sequence(F.lit(0), n - 1)).alias("position"))
+    matches = [F.col(f"result.{m}").alias(m) for m in MATCH_FIELDS]
+    out = documents.select(*matches, F.inline(F.arrays_zip(*arrays)))
+    return out.select(*fields, *MATCH_FIELDS, *(["position"] if with_position else []))
 
 
 def current_player_rows(details: DataFrame, **kwargs) -> DataFrame:
