@@ -10,6 +10,7 @@ from matchlake.functions.columns import (
 from matchlake.operators import cdc
 from matchlake.operators.changes import encode_envelopes
 from matchlake.operators.lookup import multi_lookup_join
+from matchlake.operators.reshape import widen_by_position, zip_flatten
 from matchlake.operators.tables import partitioned_layout, staging_append
 from matchlake.plans.common import hero_dimension, item_dimension, table
 from matchlake.schemas import ITEM_SLOTS, PLAYER_FIELDS, STAGING_COLUMNS, STAGING_SCHEMA, TOPIC_SCHEMA
@@ -133,3 +134,29 @@ def refetch_change_audit(spark: SparkSession, base_dir: str) -> DataFrame:
         count_mismatched("first_players", "current_players", "player_slot").cast("int").alias("players_changed"),
     )
     return out.where(F.col("result_changed") | (F.col("players_changed") > 0))
+
+
+def wide_match_rows(spark: SparkSession, base_dir: str, slots: int = 10) -> DataFrame:
+    """One wide row per match from its current document: match fields and ``p1_``..``p10_`` player fields.
+
+    Players are placed by their position in the document's list (not by slot
+    value); a shorter roster leaves NULL columns and players past the tenth are
+    not represented.
+    """
+    docs = current_documents(slim_details(table(spark, base_dir, "match_details")))
+    keep = {"match_id": "match_id", "start_time": "result.start_time", "radiant_win": "result.radiant_win",
+            "duration": "result.duration", "cluster": "result.cluster", "lobby_type": "result.lobby_type"}
+    return widen_by_position(docs, "result.players", PLAYER_FIELDS, n=slots, keep=keep)
+
+
+def zipped_player_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Player rows of current documents built by zipping the per-field player arrays.
+
+    The same rows as the staging layout, built as parallel arrays zipped and
+    exploded beside the match columns; documents without players give no rows.
+    """
+    docs = current_documents(slim_details(table(spark, base_dir, "match_details")))
+    parents = {"match_id": "match_id", "start_time": "result.start_time", "radiant_win": "result.radiant_win",
+               "duration": "result.duration", "cluster": "result.cluster", "lobby_type": "result.lobby_type"}
+    arrays = {f: f"result.players.{f}" for f in PLAYER_FIELDS}
+    return zip_flatten(docs, parents, arrays)

@@ -109,7 +109,7 @@ def item_association_rules(spark: SparkSession, base_dir: str, min_support: floa
 
 def hero_counter_pagerank(spark: SparkSession, base_dir: str, damping: float = 0.85, tol: float = 1e-10) -> DataFrame:
     """PageRank over the who-beats-whom graph: an edge y -> x weighted by x's wins against y."""
-    m = hero_matchups(spark, base_dir)
+    m = hero_matchups(spark, base_dir).persist()
     nodes = m.select(F.col("hero_id").alias("id")).distinct()
     edges = m.where(F.col("wins") > 0).select(
         F.col("opponent_id").alias("src"), F.col("hero_id").alias("dst"), F.col("wins").cast("double").alias("weight"))

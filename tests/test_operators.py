@@ -217,3 +217,35 @@ def test_keyed_upsert_is_idempotent_and_leaves_other_partitions(spark, tmp_path)
 def test_declared_staging_types_are_not_widened():
     types = {f.name: f.dataType.simpleString() for f in STAGING_SCHEMA}
     assert types["player_slot"] == "int" and types["account_id"] == "bigint" and types["radiant_win"] == "boolean"
+
+
+def test_zip_flatten_pads_short_arrays_and_keeps_empty_rows_when_outer(spark):
+    from matchlake.operators.reshape import zip_flatten
+
+    df = spark.createDataFrame([(1, [1, 2], ["a"]), (2, [], []), (3, None, None)], "m int, xs array<int>, ys array<string>")
+    inner = sorted(tuple(r) for r in zip_flatten(df, {"m": "m"}, {"x": "xs", "y": "ys"}).collect())
+    assert inner == [(1, 1, "a"), (1, 2, None)]
+    outer = zip_flatten(df, {"m": "m"}, {"x": "xs", "y": "ys"}, outer=True).collect()
+    assert sorted(r.m for r in outer) == [1, 1, 2, 3]
+
+
+def test_widen_by_position_fills_missing_and_drops_extra(spark):
+    from matchlake.operators.reshape import widen_by_position
+
+    df = spark.createDataFrame([(1, [(5,), (6,), (7,)])], "m int, ps array<struct<h:int>>")
+    r = widen_by_position(df, "ps", ["h"], n=2, keep={"m": "m"}).first()
+    assert (r.m, r.p1_h, r.p2_h) == (1, 5, 6)
+    r = widen_by_position(df, "ps", ["h"], n=4, keep={"m": "m"}).first()
+    assert (r.p3_h, r.p4_h) == (7, None)
+
+
+def test_conform_renames_orders_and_casts(spark):
+    from pyspark.sql import types as T
+
+    from matchlake.operators.reshape import conform
+
+    df = spark.createDataFrame([(1, 0, "x")], "radiant_win int, slot int, extra string")
+    target = T.StructType([T.StructField("player_slot", T.IntegerType()), T.StructField("win", T.BooleanType()),
+                           T.StructField("hero", T.StringType())])
+    r = conform(df, target, {"radiant_win": "win", "slot": "player_slot"}).first()
+    assert tuple(r) == (0, True, None)
