@@ -19,7 +19,7 @@ from matchlake.operators import cdc
 from matchlake.plans.common import table
 from matchlake.schemas import ENVELOPE_SCHEMA, STAGING_COLUMNS
 from matchlake.session import run_dir
-from matchlake.sources.changes import MALFORMED, NO_AFTER, OK, TOMBSTONE, decode_messages, decoded_events, image_columns
+from matchlake.sources.changes import MALFORMED, OK, TOMBSTONE, decode_messages, decoded_events, image_columns
 
 NULL_KEY = "null_key"
 

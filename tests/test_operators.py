@@ -8,7 +8,6 @@ import random
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from matchlake.functions.columns import as_set, item_id_set, pack_array, player_outcome, strip_marker, utc_date
 from matchlake.operators import cdc
