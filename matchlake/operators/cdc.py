@@ -142,9 +142,21 @@ def history(events: DataFrame) -> DataFrame:
     img = F.when(F.col("op") == "d", F.col("before")).otherwise(F.col("after"))
     k = events.select("*", img["match_id"].alias("match_id"), img["player_slot"].alias("player_slot"))
     k = k.where(F.col("match_id").isNotNull() & F.col("player_slot").isNotNull())
-    w = Window.partitionBy("match_id", "player_slot").orderBy(*[F.col(c).asc_nulls_first() for c in EVENT_ORDER])
-    k = k.withColumn("_next", F.lead("source_ts_ms").over(w))
-    valid_to = F.timestamp_millis(F.col("_next"))
+    # Successors are found per (key, day) and, for a day's last event, from the
+    # first event of the key's next day: no key is ever sorted as a whole.
+    key = ["match_id", "player_slot"]
+    k = k.withColumn("_day", F.coalesce(F.floor(F.col("source_ts_ms") / F.lit(86_400_000)), F.lit(-(2 ** 62))))
+    w = Window.partitionBy(*key, "_day").orderBy(*[F.col(c).asc_nulls_first() for c in EVENT_ORDER])
+    k = k.withColumn("_next_local", F.lead("source_ts_ms").over(w)).withColumn(
+        "_has_next", F.lead(F.lit(1)).over(w).isNotNull())
+    firsts = k.groupBy(*key, "_day").agg(
+        F.min_by("source_ts_ms", F.struct(*[F.col(c) for c in EVENT_ORDER])).alias("_first_src"))
+    wk = Window.partitionBy(*key).orderBy("_day")
+    firsts = firsts.select(*key, "_day", F.lead("_first_src").over(wk).alias("_next_day_src"),
+                           F.lead(F.lit(1)).over(wk).isNotNull().alias("_has_next_day"))
+    k = k.join(firsts, [*key, "_day"])
+    valid_to = F.timestamp_millis(
+        F.when(F.col("_has_next"), F.col("_next_local")).when(F.col("_has_next_day"), F.col("_next_day_src")))
     return k.where(F.col("after").isNotNull()).select(
         "match_id", "player_slot",
         F.timestamp_millis("source_ts_ms").alias("valid_from"),
