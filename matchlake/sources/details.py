@@ -92,3 +92,13 @@ def player_rows(documents: DataFrame, extra_player_fields: list[str] | None = No
 def current_player_rows(details: DataFrame, **kwargs) -> DataFrame:
     """Player rows of each match's current detail document."""
     return player_rows(current_documents(details), **kwargs)
+
+
+def resolve_details(ids: DataFrame, documents: DataFrame) -> DataFrame:
+    """The detail documents of the listed ids (the second API call as a set operation).
+
+    ``ids`` has ``match_id``; ``documents`` is landed detail rows.  A left semi
+    join: each document appears once however often its id was listed.
+    """
+    docs = documents.withColumn("match_id", F.col("result.match_id"))
+    return docs.join(ids.select("match_id"), "match_id", "left_semi")
