@@ -86,6 +86,33 @@ def precombine(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     return latest.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in payload]).select(*df.columns)
 
 
+# Most partition values a batch may touch for them to be listed in the scan's
+# partition filter; above it, the stored side is restricted by a semi join.
+MAX_LISTED_PARTITIONS = 10_000
+
+
+def touched_partitions(stored: DataFrame, incoming: DataFrame, partition_by: list[str]) -> DataFrame:
+    """The stored rows in the partitions ``incoming`` touches, reading only those partitions.
+
+    The touched partition values (at most one per partition of the table) are
+    collected and written into the scan's partition filter, so Spark lists and
+    reads only those directories.
+    """
+    values = incoming.select(*partition_by).distinct().limit(MAX_LISTED_PARTITIONS + 1).collect()
+    if len(values) > MAX_LISTED_PARTITIONS:
+        return stored.join(incoming.select(*partition_by).distinct(), partition_by, "left_semi")
+    if not values:
+        return stored.where(F.lit(False))
+    cond = None
+    for v in values:
+        term = None
+        for c in partition_by:
+            t = F.col(c).isNull() if v[c] is None else (F.col(c) == F.lit(v[c]))
+            term = t if term is None else term & t
+        cond = term if cond is None else cond | term
+    return stored.where(cond)
+
+
 def upsert_merge(spark: SparkSession, batch: DataFrame, path: str, keys: list[str], order: list[str],
                  partition_by: list[str], schema: T.StructType | None = None) -> DataFrame:
     """Decide an upsert without writing it.
@@ -103,8 +130,7 @@ def upsert_merge(spark: SparkSession, batch: DataFrame, path: str, keys: list[st
         return incoming.withColumn("_keep", F.lit(True)).checkpoint(eager=True)
     cols = [c for c in incoming.columns if c != "_src"]
     stored = spark.read.schema(schema or incoming.drop("_src").schema).parquet(path)
-    touched = incoming.select(*partition_by).distinct()
-    stored_touched = stored.join(touched, partition_by, "left_semi").select(*cols).withColumn("_src", F.lit(0))
+    stored_touched = touched_partitions(stored, incoming, partition_by).select(*cols).withColumn("_src", F.lit(0))
     w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in order], F.col("_src").asc())
     both = stored_touched.unionByName(incoming)
     return both.withColumn("_keep", F.row_number().over(w) == 1).checkpoint(eager=True)
