@@ -28,29 +28,49 @@ REPEAT_CHUNK = 4096
 EVENT_ORDER = ["source_ts_ms", "ts_ms", "partition", "offset"]
 
 
+def value_digest(value: str = "value") -> Column:
+    """Identity of a message value: its SHA-256 digest and length.
+
+    Grouping on 40 bytes instead of the value itself keeps whole messages out
+    of the shuffle; two different values sharing both is not a practical
+    concern (a 256-bit digest collision).
+    """
+    return F.struct(F.sha2(F.col(value), 256).alias("sha256"), F.length(F.col(value)).alias("bytes"))
+
+
 def replay_dedupe(messages: DataFrame) -> DataFrame:
     """Collapse messages that were sent again: same partition, byte-identical value.
 
     One row per group of copies with the least offset, that row's timestamp and
     ``copies``.  NULL values (tombstones) are never copies of one another.
-    The grouping aggregates partially in every task, so a message replayed very
-    many times is reduced before it is shuffled.
+    The grouping aggregates partially in every task and shuffles only the
+    value's digest, so a message replayed very many times is reduced before
+    the shuffle and message bodies never cross it.
     """
     values = messages.where(F.col("value").isNotNull())
-    grouped = values.groupBy("partition", "value").agg(
+    grouped = values.groupBy("partition", value_digest().alias("_digest")).agg(
         F.min("offset").alias("offset"),
         F.min_by("timestamp", "offset").alias("timestamp"),
         F.count(F.lit(1)).alias("copies"),
-    )
+    ).drop("_digest")
     tombstones = messages.where(F.col("value").isNull()).select(
-        "partition", "value", "offset", "timestamp", F.lit(1).cast("bigint").alias("copies"))
+        "partition", "offset", "timestamp", F.lit(1).cast("bigint").alias("copies"))
     return grouped.unionByName(tombstones)
 
 
-def first_copies(messages: DataFrame) -> DataFrame:
-    """The messages themselves, with every later copy of a replayed value removed."""
-    d = replay_dedupe(messages).where(F.col("value").isNotNull())
-    return d.select("partition", "offset", "timestamp", "value")
+def first_copy_events(messages: DataFrame) -> DataFrame:
+    """Decoded usable events, keeping only the first copy (least offset) of replayed values.
+
+    Messages are decoded where they are read, and only the compact decoded
+    event (not the message text) is shuffled to remove the copies.
+    """
+    from matchlake.sources.changes import decoded_events
+
+    keyed = messages.where(F.col("value").isNotNull()).withColumn("_digest", value_digest())
+    ev = decoded_events(keyed, keep=["_digest"])
+    cols = [c for c in ev.columns if c != "_digest"]
+    first = ev.groupBy("partition", "_digest").agg(F.min_by(F.struct(*cols), "offset").alias("_e"))
+    return first.select("_e.*")
 
 
 def repeat_rows(df: DataFrame, count_col: str, chunk: int = REPEAT_CHUNK) -> DataFrame:

@@ -115,7 +115,7 @@ def change_op_daily_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _replay_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """Decoded usable events with replayed copies removed."""
-    return decoded_events(cdc.first_copies(_changes(spark, base_dir)))
+    return cdc.first_copy_events(_changes(spark, base_dir))
 
 
 def cdc_current_state(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

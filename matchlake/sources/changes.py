@@ -78,11 +78,12 @@ def image_struct(image: str) -> Column:
     return F.struct(*image_columns(image))
 
 
-def decoded_events(df: DataFrame) -> DataFrame:
+def decoded_events(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Usable envelopes with their ordering fields and both images.
 
     Columns: partition, offset, timestamp, op, ts_ms, source_ts_ms, before,
-    after (structs of the 22 staging columns, NULL when absent).
+    after (structs of the 22 staging columns, NULL when absent), plus the
+    input columns named in ``keep``.
     """
     d = decode_messages(df).where(F.col("parsed"))
     before = F.when(F.col("_env.payload.before").isNotNull(), image_struct("before"))
@@ -94,4 +95,5 @@ def decoded_events(df: DataFrame) -> DataFrame:
         F.col("_env.payload.source.ts_ms").alias("source_ts_ms"),
         before.alias("before"),
         after.alias("after"),
+        *(keep or []),
     )
