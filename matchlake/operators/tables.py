@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from matchlake.session import checkpoint_root
+
 
 def _fs(spark: SparkSession, path: str):
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -120,11 +122,12 @@ def upsert_merge(spark: SparkSession, batch: DataFrame, path: str, keys: list[st
     Returns every incoming row (precombined to one per key) and every stored row
     of the partitions the batch touches, with ``_src`` (0 stored, 1 incoming)
     and ``_keep`` (true for the newest row per key; a stored row wins a tie, so
-    replaying a batch changes nothing).  Only the touched partitions are read:
-    the semi join on the partition columns lets Spark prune the others.  The
+    replaying a batch changes nothing).  Only the touched partitions are read
+    (see :func:`touched_partitions`).  The
     result is checkpointed, which fixes the decision and cuts its lineage to the
     files about to be replaced.
     """
+    checkpoint_root(spark)
     incoming = precombine(batch, keys, order).withColumn("_src", F.lit(1))
     if not path_exists(spark, path):
         return incoming.withColumn("_keep", F.lit(True)).checkpoint(eager=True)
