@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import SparkSession
@@ -11,6 +12,9 @@ from pyspark.sql import SparkSession
 
 @pytest.fixture(scope="session")
 def spark():
+    # Collected timestamps are naive local times; the tests read them as UTC.
+    os.environ["TZ"] = "UTC"
+    time.tzset()
     scratch = tempfile.mkdtemp(prefix="matchlake-tests-")
     s = (SparkSession.builder.master("local[*]")
          .appName("matchlake-tests")
