@@ -49,6 +49,8 @@ def win_probability_model(spark: SparkSession, base_dir: str, reg: float = 0.02)
         _zero_features(matches.join(feats, "match_id", "left_anti"), max_hero + 1))
     data = data.persist()
     labelled = data.where(F.col("radiant_win").isNotNull()).withColumn("label", F.col("radiant_win").cast("double"))
+    if labelled.isEmpty():
+        return data.select("match_id", F.lit(0.5).alias("p_radiant_win"))
     model = fit_win_model(labelled, reg)
     scored = model.transform(data)
     return scored.select("match_id", vector_to_array("probability")[1].alias("p_radiant_win"))
@@ -73,6 +75,9 @@ def item_build_clusters(spark: SparkSession, base_dir: str, k: int = 8, top_item
 
     p = current_players(spark, base_dir).select("win", item_id_set().alias("ids"))
     p = p.withColumn("tokens", F.transform("ids", lambda x: x.cast("string"))).persist()
+    if p.where(F.size("ids") > 0).isEmpty():
+        schema = "cluster_id int, players bigint, share double, win_rate double, top_items array<string>"
+        return spark.createDataFrame([], schema)
     cv = CountVectorizer(inputCol="tokens", outputCol="features", binary=True, minDF=1.0).fit(p)
     vec = cv.transform(p).persist()
     km = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster_id", maxIter=20, tol=1e-4).fit(vec)
