@@ -25,7 +25,7 @@ def json_document_scan(spark: SparkSession, path: str, schema: T.StructType | No
     """
     reader = spark.read.option("multiLine", True).option("mode", "PERMISSIVE")
     reader = reader.schema(schema or DETAIL_DOCUMENT_SCHEMA)
-    return reader.json(path).withColumn("_source_file", F.input_file_name())
+    return reader.json(path).withColumn("_source_file", F.col("_metadata.file_path"))
 
 
 def schema_from_sample(spark: SparkSession, messages: DataFrame, value: str = "value") -> T.StructType:
