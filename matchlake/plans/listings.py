@@ -146,3 +146,44 @@ def raw_text_marker_replace(spark: SparkSession, base_dir: str, old: str = "item
         raise ValueError("old must be non-empty")
     l = _listings(spark, base_dir)
     return l.select("file_name", "polled_at", F.replace(F.col("body"), F.lit(old), F.lit(new)).alias("body"))
+
+
+def listing_poll_latency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How long after a match starts it is first listed and first fetched, per UTC day of match start.
+
+    Per match: the first usable listing that names it and the first usable
+    detail fetch.  The start time is the current detail document's, else the
+    first listing's.  Delays are whole seconds from start to poll or fetch.
+    One row per day: matches seen, how many were listed and fetched, and the
+    mean and worst delay of each step.
+    """
+    entries = listed_matches(_listings(spark, base_dir)).where(F.col("match_id").isNotNull())
+    listed = entries.groupBy("match_id").agg(
+        F.min("polled_at").alias("first_listed_at"),
+        F.min_by("start_time", F.struct("polled_at", "file_name", "entry_index")).alias("listed_start"))
+    details = table(spark, base_dir, "match_details")
+    fetched = usable_details(details).groupBy(F.col("result.match_id").alias("match_id")).agg(
+        F.min("fetched_at").alias("first_fetched_at"))
+    current = current_documents(slim_details(details, ["player_slot"])).select(
+        "match_id", F.col("result.start_time").alias("detail_start"))
+    m = (listed.join(fetched, "match_id", "full_outer").join(current, "match_id", "left")
+         .withColumn("start", F.coalesce("detail_start", "listed_start")))
+    def secs(c: F.Column) -> F.Column:
+        return F.floor(F.unix_micros(c) / F.lit(1_000_000))
+
+    m = m.select(
+        F.to_date(F.timestamp_seconds("start")).alias("day"),
+        (secs(F.col("first_listed_at")) - F.col("start")).alias("listing_delay_s"),
+        (secs(F.col("first_fetched_at")) - F.col("start")).alias("fetch_delay_s"),
+        F.col("first_listed_at").isNotNull().alias("listed"),
+        F.col("first_fetched_at").isNotNull().alias("fetched"),
+    )
+    return m.groupBy("day").agg(
+        F.count(F.lit(1)).alias("matches"),
+        F.count_if("listed").alias("listed_matches"),
+        F.count_if("fetched").alias("fetched_matches"),
+        F.avg("listing_delay_s").alias("avg_listing_delay_s"),
+        F.max("listing_delay_s").cast("bigint").alias("max_listing_delay_s"),
+        F.avg("fetch_delay_s").alias("avg_fetch_delay_s"),
+        F.max("fetch_delay_s").cast("bigint").alias("max_fetch_delay_s"),
+    )
