@@ -12,6 +12,6 @@ from pathlib import Path
 SQL_DIR = Path(__file__).parent / "plans" / "sql"
 
 
-def oracle_queries() -> dict[str, str]:
+def reference_sql() -> dict[str, str]:
     """Job name -> reference SQL text."""
     return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
