@@ -189,6 +189,3 @@ def history(events: DataFrame) -> DataFrame:
         valid_to.isNull().alias("is_current"),
     )
 
-
-def order_struct(*cols: str) -> Column:
-    return F.struct(*[F.col(c) for c in cols])
