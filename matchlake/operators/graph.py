@@ -8,7 +8,7 @@ checkpoint folder and read back, which cuts the lineage each time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchlake.operators.tables import remove_tree
@@ -123,15 +123,21 @@ def connected_components(spark: SparkSession, memberships: DataFrame, max_iter:
     return node_label.join(smallest, "_gl").select("node", "component")
 
 
-def dense_ids(spark: SparkSession, keys: DataFrame, key: str, out: str) -> DataFrame:
-    """Attach a dense 32-bit id to each distinct ``key`` (for ML models that need int ids).
+def dense_ids(spark: SparkSession, keys: DataFrame, key: str, out: str, buckets: int | None = None) -> DataFrame:
+    """Attach a dense 32-bit id (0..n-1) to each distinct ``key`` (for ML models that need int ids).
 
     Keys that already fit a non-negative int are used as they are (checked with
-    one aggregate); otherwise ids are assigned with a distributed index (one
-    count per partition, then local numbering).
+    one aggregate).  Otherwise keys are hashed into buckets, numbered within
+    their bucket, and shifted by the sizes of the earlier buckets (a table with
+    one row per bucket), so no step orders all keys in one task.
     """
     lo, hi = keys.agg(F.min(key), F.max(key)).first()
     if lo is None or (lo >= 0 and hi < 2**31):
         return keys.select(key, F.col(key).cast("int").alias(out))
-    indexed = keys.select(key).rdd.zipWithIndex().map(lambda r: (r[0][0], int(r[1])))
-    return spark.createDataFrame(indexed, f"{key} bigint, {out} int")
+    n = buckets or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    b = keys.select(key).distinct().withColumn("_b", F.pmod(F.xxhash64(key), F.lit(n)))
+    b = b.withColumn("_rn", F.row_number().over(Window.partitionBy("_b").orderBy(key)) - 1)
+    sizes = b.groupBy("_b").agg(F.count(F.lit(1)).alias("_size"))
+    sizes = sizes.withColumn("_start", F.coalesce(F.sum("_size").over(
+        Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    return b.join(sizes.select("_b", "_start"), "_b").select(key, (F.col("_start") + F.col("_rn")).cast("int").alias(out))

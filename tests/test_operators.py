@@ -248,3 +248,12 @@ def test_conform_renames_orders_and_casts(spark):
                            T.StructField("hero", T.StringType())])
     r = conform(df, target, {"radiant_win": "win", "slot": "player_slot"}).first()
     assert tuple(r) == (0, True, None)
+
+
+def test_dense_ids_are_dense_and_unique_for_wide_keys(spark):
+    from matchlake.operators.graph import dense_ids
+
+    keys = spark.createDataFrame([(2**40 + i * 7,) for i in range(500)] + [(-5,)], "k bigint")
+    got = dense_ids(spark, keys, "k", "id", buckets=7).collect()
+    assert sorted(r.id for r in got) == list(range(501))
+    assert len({r.k for r in got}) == 501
