@@ -198,3 +198,32 @@ def top_items_per_hero(spark: SparkSession, base_dir: str, k: int = 3) -> DataFr
     return top.join(items, "item_id", "left").select(
         "hero_id", F.col("rank").cast("int").alias("rank"), "item_id", "localized_name",
         F.col("count").alias("carriers"))
+
+
+def hero_pick_rate_by_lobby(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Picks, wins and win rate per hero and lobby type, and the hero's share of that lobby's picks."""
+    p = current_players(spark, base_dir).where(F.col("hero_id").isNotNull())
+    g = p.groupBy("lobby_type", "hero_id").agg(*win_counts())
+    return g.select("lobby_type", "hero_id", "picks", "wins", "win_rate",
+                    (F.col("picks") / F.sum("picks").over(Window.partitionBy("lobby_type"))).alias("pick_share"))
+
+
+def gold_advantage_win_rate(spark: SparkSession, base_dir: str, step: int = 50) -> DataFrame:
+    """First-side results by the gap in mean gold per minute between the sides.
+
+    Per match with a known result and players with gold per minute on both
+    sides: advantage = first side's mean minus second side's mean, cut into
+    buckets of ``step``.  One row per bucket: matches and first-side wins.
+    """
+    p = current_players(spark, base_dir).where(F.col("side").isNotNull() & F.col("gold_per_min").isNotNull())
+    per_match = p.groupBy("match_id").agg(
+        F.avg(F.when(F.col("side") == 0, F.col("gold_per_min"))).alias("_a"),
+        F.avg(F.when(F.col("side") == 1, F.col("gold_per_min"))).alias("_b"),
+        F.first("radiant_win", ignorenulls=True).alias("radiant_win"),
+    ).where(F.col("_a").isNotNull() & F.col("_b").isNotNull() & F.col("radiant_win").isNotNull())
+    bucket = (F.floor((F.col("_a") - F.col("_b")) / F.lit(step)) * step).cast("int")
+    return per_match.groupBy(bucket.alias("advantage_from")).agg(
+        F.count(F.lit(1)).alias("matches"),
+        F.count_if("radiant_win").alias("radiant_wins"),
+        (F.count_if("radiant_win") / F.count(F.lit(1))).alias("radiant_win_rate"),
+    )
