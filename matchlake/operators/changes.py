@@ -102,3 +102,24 @@ def encode_envelopes(events: DataFrame, topic: str, partitions: int = 8,
         F.lit(None).cast("binary").alias("key"),
         F.encode(F.col("_v"), "UTF-8").alias("value"),
     )
+
+
+def write_topic(messages: DataFrame, topic: str, servers: str | None = None, path: str | None = None,
+                options: dict | None = None) -> None:
+    """Publish encoded change messages.
+
+    With ``servers`` the ``key``/``value`` columns go to the Kafka topic through
+    Spark's Kafka sink (the broker assigns offsets).  Otherwise the topic rows
+    are appended as Parquet to ``path``, the landed-topic layout the stream
+    readers here consume.
+    """
+    if servers:
+        w = (messages.select("key", "value").write.format("kafka")
+             .option("kafka.bootstrap.servers", servers).option("topic", topic))
+        for k, v in (options or {}).items():
+            w = w.option(k, v)
+        w.save()
+        return
+    if path is None:
+        raise ValueError("either servers or path is required")
+    messages.write.mode("append").parquet(path)

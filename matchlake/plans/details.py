@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from matchlake.functions.columns import (
     as_set, date_parts, epoch_to_timestamp, first_per_key, count_mismatched, pack_array, player_outcome)
 from matchlake.operators import cdc
-from matchlake.operators.changes import encode_envelopes
+from matchlake.operators.changes import encode_envelopes, write_topic
 from matchlake.operators.lookup import multi_lookup_join
 from matchlake.operators.reshape import widen_by_position, zip_flatten
 from matchlake.operators.tables import partitioned_layout, staging_append
@@ -51,7 +51,7 @@ def staging_change_capture(spark: SparkSession, base_dir: str, out_dir: str | No
     diff = cdc.multiset_diff(new, old)
     path = out_dir or run_dir(spark, "change_topic")
     messages = encode_envelopes(diff, topic=topic, partitions=topic_partitions)
-    messages.write.mode("append").parquet(path)
+    write_topic(messages, topic, path=path)
     back = decoded_events(spark.read.schema(TOPIC_SCHEMA).parquet(path))
     image = F.when(F.col("op") == "d", F.col("before")).otherwise(F.col("after"))
     return back.select("op", *[image[c].alias(c) for c in STAGING_COLUMNS])
