@@ -84,7 +84,11 @@ def player_rows(documents: DataFrame, extra_player_fields: list[str] | None = No
     if with_position:
         n = F.size("result.players")
         arrays.append(F.when(n > 0, F.sequence(F.lit(0), n - 1)).alias("position"))
-    matches = [F.col(f"result.{m}").alias(m) for m in MATCH_FIELDS]
+    # Documents chosen per match already carry a top-level match_id they are
+    # partitioned by; reusing that column (rather than re-deriving it from
+    # result.match_id) lets later groupings by match reuse the partitioning.
+    matches = [F.col(m) if m == "match_id" and m in documents.columns else F.col(f"result.{m}").alias(m)
+               for m in MATCH_FIELDS]
     out = documents.select(*matches, F.inline(F.arrays_zip(*arrays)))
     return out.select(*fields, *MATCH_FIELDS, *(["position"] if with_position else []))
 

@@ -57,3 +57,15 @@ def test_upsert_reads_only_touched_partitions(spark, tmp_path):
     plan = _formatted(touched_partitions(stored, batch, ["p"]))
     line = [x for x in plan.splitlines() if x.startswith("PartitionFilters")][0]
     assert "3" in line and "7" in line
+
+
+def test_groupings_by_match_reuse_the_current_document_partitioning(spark, data_root):
+    from matchlake.plans import pairs
+
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _formatted(pairs.hero_matchups(spark, f"{data_root}/sf0.001"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    shuffles = [line for line in plan.splitlines() if re.match(r"^\(\d+\) Exchange\b", line)]
+    assert len(shuffles) == 2
