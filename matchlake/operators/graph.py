@@ -92,10 +92,13 @@ def connected_components(spark: SparkSession, memberships: DataFrame, max_iter:
     Labels live on groups.  Only nodes that belong to two or more groups can
     join groups, so each round moves labels through those connector
     memberships only: every connector takes the smallest label of its groups
-    and every group the smallest label of its connectors.  Each round also
-    jumps every label to its label's label, which shortens the paths a label
-    still has to travel, so few rounds are needed even for long chains.  No
-    group or component is gathered in one task.
+    and every group the smallest label of its connectors.  Each round then
+    hooks (every label takes the smallest new label among the groups carrying
+    it) and jumps (every label takes its label's label), so a minimum travels
+    up whole label trees per round and few rounds are needed even for long
+    chains.  Labels only decrease and stay inside their component, so the
+    fixed point is the component's smallest group.  No group or component is
+    gathered in one task.
     """
     m = _Steps(spark, "components_edges").save(memberships.select("node", "group").distinct(), 0)
     connectors = m.groupBy("node").agg(F.count(F.lit(1)).alias("_k")).where(F.col("_k") > 1).select("node")
@@ -108,9 +111,16 @@ def connected_components(spark: SparkSession, memberships: DataFrame, max_iter:
         per_node = cm.join(cur, "group").groupBy("node").agg(F.min("label").alias("_c"))
         per_group = cm.join(per_node, "node").groupBy("group").agg(F.min("_c").alias("_g"))
         step = cur.join(per_group, "group", "left").select(
-            "group", F.least("label", F.coalesce("_g", "label")).alias("label"))
-        parent = step.select(F.col("group").alias("label"), F.col("label").alias("_pl"))
-        jumped = step.join(parent, "label", "left").select("group", F.least("label", F.coalesce("_pl", "label")).alias("label"))
+            "group", "label", F.least("label", F.coalesce("_g", "label")).alias("_lower"))
+        # Hooking: every label also takes the smallest lower label among the
+        # groups that carry it, so a minimum climbs a whole label tree per round.
+        hook = step.groupBy("label").agg(F.min("_lower").alias("_h"))
+        hooked = step.join(hook, "label", "left").select("group", F.least("_lower", "_h").alias("label"))
+        hooked = hooked.join(hook.withColumnRenamed("label", "group").withColumnRenamed("_h", "_rh"), "group",
+                             "left").select("group", F.least("label", F.coalesce("_rh", "label")).alias("label"))
+        parent = hooked.select(F.col("group").alias("label"), F.col("label").alias("_pl"))
+        jumped = hooked.join(parent, "label", "left").select(
+            "group", F.least("label", F.coalesce("_pl", "label")).alias("label"))
         new = jumped.join(cur.withColumnRenamed("label", "_old"), "group").select(
             "group", "label", (F.col("label") < F.col("_old")).alias("_moved"))
         labels = steps.save(new, i)
