@@ -17,6 +17,9 @@ from matchlake.session import run_dir
 # Node-indexed vectors up to this many rows are broadcast to the tasks.
 BROADCAST_NODES = 2_000_000
 
+# Power-iteration steps planned together between two written tables.
+STEPS_PER_WRITE = 4
+
 
 class _Steps:
     """Writes each iteration's state as a table under the checkpoint folder and reads it back.
@@ -65,14 +68,25 @@ def pagerank(spark: SparkSession, nodes: DataFrame, edges: DataFrame, damping: f
     # The rank vector has one row per node; it is broadcast when the node count
     # (known exactly) is small, so the edge list is never shuffled to meet it.
     small = n <= BROADCAST_NODES
-    for i in range(1, max_iter + 1):
-        base = (damping * dangling_mass + (1.0 - damping)) / n
+    # Without dangling nodes no global sum is needed between steps, so several
+    # steps are chained in one plan and written once; the stop test uses the
+    # change of the last step of each chain.
+    chain = 1 if dangling_mass > 0 or nd.where("dangling").limit(1).count() > 0 else STEPS_PER_WRITE
+
+    def step(ranks: DataFrame, base: float) -> DataFrame:
         r_src = ranks.select(F.col("id").alias("src"), "r")
         flow = norm.join(F.broadcast(r_src) if small else r_src, "src").groupBy("dst").agg(
             F.sum(F.col("p") * F.col("r")).alias("_in")).withColumnRenamed("dst", "id")
-        new = ranks.drop("_old").join(F.broadcast(flow) if small else flow, "id", "left").select(
+        return ranks.drop("_old").join(F.broadcast(flow) if small else flow, "id", "left").select(
             "id", "dangling", (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("r"),
             F.col("r").alias("_old"))
+
+    i = 0
+    while i < max_iter:
+        new = ranks
+        for _ in range(chain):
+            new = step(new, (damping * dangling_mass + (1.0 - damping)) / n)
+            i += 1
         ranks = steps.save(new, i)
         change, dangling_mass = ranks.agg(
             F.sum(F.abs(F.col("r") - F.col("_old"))), F.sum(F.when(F.col("dangling"), F.col("r")))).first()
