@@ -72,3 +72,21 @@ def test_resolve_details_keeps_each_document_once(spark, data_root):
     got = resolve_details(ids, details)
     expected = details.join(some.distinct(), details["result.match_id"] == some["match_id"], "left_semi")
     assert got.count() == expected.count()
+
+
+def test_topic_stream_from_landed_folder_equals_batch_read(spark, data_root, tmp_path):
+    import pytest
+
+    from matchlake.sources.documents import topic_stream
+
+    topic = spark.read.parquet(f"{data_root}/sf0.001/player_changes.parquet")
+    topic.repartition(3).write.parquet(str(tmp_path / "topic"))
+    stream = topic_stream(spark, path=str(tmp_path / "topic"), max_files_per_trigger=1)
+    q = (stream.writeStream.format("parquet").option("path", str(tmp_path / "out"))
+         .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = spark.read.parquet(str(tmp_path / "out"))
+    assert rows(got.select("partition", "offset", "value").collect()) == rows(
+        topic.select("partition", "offset", "value").collect())
+    with pytest.raises(ValueError):
+        topic_stream(spark)
