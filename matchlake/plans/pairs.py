@@ -114,5 +114,6 @@ def hero_counter_pagerank(spark: SparkSession, base_dir: str, damping: float = 0
     edges = m.where(F.col("wins") > 0).select(
         F.col("opponent_id").alias("src"), F.col("hero_id").alias("dst"), F.col("wins").cast("double").alias("weight"))
     ranks = pagerank(spark, nodes, edges, damping=damping, tol=tol)
+    m.unpersist()
     w = F.row_number().over(Window.orderBy(F.col("rank_value").desc(), F.col("id").asc()))
     return ranks.select(F.col("id").alias("hero_id"), "rank_value", w.cast("int").alias("position"))
