@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlake.llm import decontaminate, linededup, mixing, simhash, toxicity
+from matchlake.llm import decontaminate, language, linededup, mixing, quality, simhash, tokencount, toxicity, urlrules
 from matchlake.llm.scratch import written
 from matchlake.session import prepare, table_path
 
@@ -79,3 +81,43 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text", "source")
     return mixing.mix(docs, weights=(5, 2, 1), total=1.5, most_repeats=2).select(
         "doc_id", "size", "source_size", "target", "taken")
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted language of every document.
+
+    The model learns from three quarters of the documents; ``held_out`` marks
+    the others.  ``score`` is the language's share of the evidence.
+    """
+    docs = _table(spark, tables_dir, "documents")
+    held_out = in_fold("doc_id", 4, 2)
+    model = language.train(docs.where(~held_out))
+    return (docs.select("doc_id", held_out.alias("held_out"), language.language(F.col("text"), model).alias("p"))
+            .select("doc_id", "held_out", F.col("p.lang").alias("lang_pred"), "p.score"))
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Words and tokens of every document, to plan and price a training run.
+
+    The vocabulary is ``piece_bpe_32k.model`` in ``tokenizer_dir``, or in the
+    folder that the environment variable TOKENIZER_DIR names.
+    """
+    scores = tokencount.unigram_scores(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return _table(spark, tables_dir, "documents").select(
+        "doc_id", mixing.word_count(F.col("text")).alias("n_words"), tokencount.token_count(F.col("text"), scores).alias("n_tokens"))
+
+
+# (verdict, host, path) of the crawl's URL rules.
+CRAWL_RULES = [("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/")]
+
+
+def page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the crawl's rules block or allow the URL of each page, and by which rule."""
+    rules = spark.createDataFrame(CRAWL_RULES, "verdict string, host string, path string")
+    return urlrules.judge_urls(_table(spark, tables_dir, "pages"), rules).withColumnRenamed("id", "page_id")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality figures of every document, and whether the quality rules keep it."""
+    return quality.judge(_table(spark, tables_dir, "documents").select("doc_id", "text")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
