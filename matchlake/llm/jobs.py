@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlake.llm import decontaminate, language, linededup, mixing, quality, simhash, tokencount, toxicity, urlrules
+from matchlake.llm import (decontaminate, language, linededup, maintext, mixing, quality, simhash, tokencount, toxicity,
+                           urlrules)
 from matchlake.llm.scratch import written
 from matchlake.session import prepare, table_path
 
@@ -121,3 +122,10 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality figures of every document, and whether the quality rules keep it."""
     return quality.judge(_table(spark, tables_dir, "documents").select("doc_id", "text")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every page, without menus, adverts, notices, comments and markup."""
+    pages = _table(spark, tables_dir, "pages")
+    text = maintext.main_text(F.col("html"), maintext.train(pages))
+    return pages.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
