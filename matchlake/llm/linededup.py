@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.llm.components import connected_components
+from matchlake.llm.expressions import let
 from matchlake.llm.scratch import written
 
 # One edit is allowed for so many characters of a line; shorter lines match only when equal.
@@ -76,11 +77,9 @@ def within_edits(longer: Column, shorter: Column, max_edits: int) -> Column:
     full, top = (1 << (2 * k + 1)) - 1, 1 << (2 * k)
     word = lambda value: F.lit(value).cast("long")
     inverse = lambda x: x.bitwiseXOR(word(full))
-    let = lambda value, body: F.get(F.transform(F.array(value), body), F.lit(0))
-    a, b = F.split(longer, ""), F.split(shorter, "")
-    diagonal_steps = F.length(longer) - k
 
-    def step(state: Column, i: Column) -> Column:
+    def step(a: Column, b: Column, state: Column, i: Column) -> Column:
+        diagonal_steps = F.size(a) - k
         vp, vn = state["vp"], state["vn"]
         equal = reduce(lambda x, y: x + y, (
             F.when(F.get(a, F.when(i + j >= k, i + j - k)) == F.get(b, i), word(1 << j)).otherwise(word(0)) for j in range(2 * k + 1)))
@@ -101,8 +100,9 @@ def within_edits(longer: Column, shorter: Column, max_edits: int) -> Column:
         return let(equal, after_match)
 
     start = F.struct(word(full & ~((1 << k) - 1)).alias("vp"), word(0).alias("vn"), F.lit(k).alias("edits"))
-    return (F.length(longer) - F.length(shorter) <= k) & (
-        F.aggregate(F.sequence(F.lit(0), F.length(shorter) - 1), start, step)["edits"] <= k)
+    edits = let(F.split(longer, ""), lambda a: let(F.split(shorter, ""), lambda b: F.aggregate(
+        F.sequence(F.lit(0), F.size(b) - 1), start, lambda state, i: step(a, b, state, i))["edits"]))
+    return (F.length(longer) - F.length(shorter) <= k) & (edits <= k)
 
 
 def similar_lines(lines: DataFrame, max_edits: int) -> DataFrame:
@@ -161,8 +161,7 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
     classes = line_classes(docs, id_col, text_col, max_edits)
     is_first = F.col("id").eqNullSafe(F.col("first_id")) & (F.col("line_no") == F.col("first_line_no"))
     removed = classes.where(~is_first).groupBy(F.col("id").alias("_removed_id")).agg(F.collect_set("line_no").alias("_removed"))
-    lines = F.split(F.col(text_col).cast("string"), "\n")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_removed"))
-    text = F.when(F.col("_removed").isNull(), F.col(text_col)).otherwise(
-        F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n"))
+    text = F.when(F.col("_removed").isNull(), F.col(text_col)).otherwise(let(
+        F.split(F.col(text_col).cast("string"), "\n"), lambda lines: F.array_join(F.transform(
+            F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_removed")), lambda i: F.get(lines, i)), "\n")))
     return docs.join(removed, F.col(id_col) == F.col("_removed_id"), "left").withColumn(text_col, text).select(*docs.columns)
