@@ -11,13 +11,17 @@ their own are the ones to look at.
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchlake.llm.scratch import written
+
 # Sentence ends and line breaks become line feeds, ASCII letters lower case, other ASCII marks spaces;
 # no byte moves, so a sentence's place in the text stays known.
 _SENTENCE_BYTES = bytes(10 if chr(b) in ".!?\n\r" else ord(chr(b).lower()) if chr(b).isalnum() else 32
@@ -92,41 +96,59 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
         F.max(F.col(label_col).cast("int")).alias("label"))
     share = min(1.0, max_documents / max(1, known.count()))
     picked = known.where(F.pmod(F.xxhash64("id"), F.lit(1_000_003)) < int(share * 1_000_003) + (share == 1.0))
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).join(picked, "id") \
-        .select("text", "label").toArrow()
-    return fit([_sentences((t or "").encode("utf-8", "surrogatepass")) for t in rows["text"].to_pylist()],
-               np.array(rows["label"].to_pylist(), np.int64))
-
-
-def fit(documents: list[list[set[bytes]]], toxic: np.ndarray, steps: int = 400, rate: float = 0.1,
-        decay: float = 1e-5) -> ToxicityModel:
-    """Maximise the likelihood of the document labels under noisy-or, by gradient steps (Adam)."""
-    if len(set(toxic.tolist())) < 2:
+    sample = written(docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).join(picked, "id")
+                     .select("text", "label"), "labelled-sample")
+    documents, toxic = sample.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
+    if not 0 < toxic < documents:
         return ToxicityModel({}, -np.inf)
-    seen, bad = Counter(), Counter()
-    for sentences, label in zip(documents, toxic):
-        features = {f for word in set().union(*sentences) for f in _features(word)}
-        seen.update(features)
-        if label:
-            bad.update(features)
-    base = toxic.mean()
-    vocabulary = {w: i for i, w in enumerate(sorted(
-        w for w, n in seen.items()
-        if n >= MIN_DOCUMENTS and abs(bad[w] - n * base) > MIN_EVIDENCE * np.sqrt(n * base * (1 - base))))}
-    # One row for each sentence; sentences with the same features in one document count together.
-    columns = {w: [vocabulary[f] for f in _features(w) if f in vocabulary] for d in documents for s in d for w in s}
-    columns = {w: c for w, c in columns.items() if c}
-    owner, times, rows, cols = [], [], [], []
-    for i, sentences in enumerate(documents):
-        for words, n in Counter(frozenset(s & columns.keys()) for s in sentences if s).items():
-            found = [c for w in words for c in columns[w]]
-            rows += [len(owner)] * len(found)
-            cols += found
-            owner.append(i)
-            times.append(n)
-    owner, times = np.array(owner, np.int64), np.array(times, float)
-    rows, cols = np.array(rows, np.int64), np.array(cols, np.int64)
-    theta = np.zeros(len(vocabulary) + 1)
+    base = toxic / documents
+    seen, bad = F.col("seen"), F.col("bad")
+    informative = (sample.mapInArrow(_count_features, "feature binary, seen long, bad long").groupBy("feature")
+                   .agg(F.sum("seen").alias("seen"), F.sum("bad").alias("bad"))
+                   .where((seen >= MIN_DOCUMENTS) & (F.abs(bad - seen * base) > MIN_EVIDENCE * F.sqrt(seen * base * (1 - base)))))
+    vocabulary = {f: i for i, f in enumerate(sorted(bytes(r.feature) for r in informative.select("feature").collect()))}
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Per document: its kinds of sentences, each with how often it occurs and the features in it."""
+        for batch in batches:
+            kinds = [Counter(frozenset(vocabulary[f] for w in words for f in _features(w) if f in vocabulary)
+                             for words in _sentences((t or "").encode("utf-8", "surrogatepass")) if words)
+                     for t in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("label"), pa.array([[*k.values()] for k in kinds], pa.list_(pa.int32())),
+                 pa.array([[len(s) for s in k] for k in kinds], pa.list_(pa.int32())),
+                 pa.array([[f for s in k for f in s] for k in kinds], pa.list_(pa.int32()))], ["label", "times", "sizes", "features"])
+
+    rows = sample.mapInArrow(encode, "label int, times array<int>, sizes array<int>, features array<int>").toArrow()
+    flat = lambda name: rows[name].combine_chunks().flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+    per_document = rows["times"].combine_chunks().value_lengths().to_numpy(zero_copy_only=False)
+    theta = fit(rows["label"].to_numpy(), np.repeat(np.arange(len(rows)), per_document), flat("times"),
+                np.repeat(np.arange(len(flat("sizes"))), flat("sizes")), flat("features"), len(vocabulary))
+    return ToxicityModel({f: float(theta[i]) for f, i in vocabulary.items()}, float(theta[-1]))
+
+
+def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many documents each feature occurs, and in how many toxic ones."""
+    for batch in batches:
+        seen, bad = Counter(), Counter()
+        for text, label in zip(batch.column("text").to_pylist(), batch.column("label").to_pylist()):
+            words = set().union(*_sentences((text or "").encode("utf-8", "surrogatepass")))
+            found = {f for word in words for f in _features(word)}
+            seen.update(found)
+            if label:
+                bad.update(found)
+        yield pa.RecordBatch.from_arrays([pa.array(list(seen), pa.binary()), pa.array(list(seen.values()), pa.int64()),
+                                          pa.array([bad[f] for f in seen], pa.int64())], ["feature", "seen", "bad"])
+
+
+def fit(toxic: np.ndarray, owner: np.ndarray, times: np.ndarray, rows: np.ndarray, cols: np.ndarray, n_features: int,
+        steps: int = 400, rate: float = 0.1, decay: float = 1e-5) -> np.ndarray:
+    """Weights of the features, then the bias, that make the document labels most likely under noisy-or.
+
+    Sentence ``i`` occurs ``times[i]`` times in document ``owner[i]``; each pair
+    (``rows``, ``cols``) is a feature in a sentence.  Gradient steps (Adam).
+    """
+    theta = np.zeros(n_features + 1)
     theta[-1] = -6.0
     m, v = np.zeros_like(theta), np.zeros_like(theta)
     for step in range(1, steps + 1):
@@ -134,11 +156,11 @@ def fit(documents: list[list[set[bytes]]], toxic: np.ndarray, steps: int = 400,
         p = 1 / (1 + np.exp(-logit))
         clean = np.exp(-np.bincount(owner, times * np.logaddexp(0, logit), len(toxic)))
         pull = np.where(toxic == 1, -clean / np.maximum(1 - clean, 1e-9), 1.0)[owner] * p * times
-        grad = np.append(np.bincount(cols, pull[rows], len(vocabulary)), pull.sum()) / len(toxic)
+        grad = np.append(np.bincount(cols, pull[rows], n_features), pull.sum()) / len(toxic)
         grad[:-1] += decay * theta[:-1]
         m, v = 0.9 * m + 0.1 * grad, 0.999 * v + 0.001 * grad ** 2
         theta -= rate * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.999 ** step)) + 1e-9)
-    return ToxicityModel({w: float(theta[i]) for w, i in vocabulary.items()}, float(theta[-1]))
+    return theta
 
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:
