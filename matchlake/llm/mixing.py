@@ -26,7 +26,7 @@ from matchlake.llm.scratch import written
 WORD = "[^\\x20\\x09-\\x0D]+"
 BLOCK_WORDS = 32
 # A source gets one shard for so many words, up to one for each bucket.
-SHARD_WORDS = 4_000_000
+SHARD_WORDS = 250_000
 BUCKETS = 4096
 
 

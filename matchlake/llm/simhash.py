@@ -21,7 +21,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlake.llm.components import connected_components
@@ -89,10 +89,7 @@ def _links(nodes: DataFrame, max_bits: int) -> DataFrame:
     low = F.col("fingerprint").bitwiseAND(F.lit(0xFFFFFFFF))
     high = F.shiftrightunsigned("fingerprint", 32)
     halves = [half.bitwiseOR(F.lit(side << 32)) for side, half in enumerate((low, high))]
-    deleted = [F.filter(F.transform(F.sequence(F.lit(0), F.lit(31)),
-                                    lambda i, half=half: half.bitwiseAND(F.bitwise_not(_bit(i)))),
-                        lambda key, half=half: key != half) for half in halves]
-    keys = nodes.select("fingerprint", F.explode(F.concat(F.array(*halves), *deleted)).alias("key"))
+    keys = nodes.select("fingerprint", F.explode(F.concat(F.array(*halves), *map(_one_bit_deleted, halves))).alias("key"))
     hot = keys.groupBy("key").count().where(F.col("count") > BLOCK).select(
         "key", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks"))
     blocks = F.coalesce("blocks", F.lit(1))
@@ -111,9 +108,10 @@ def _links(nodes: DataFrame, max_bits: int) -> DataFrame:
             .mapInArrow(link, "a long, b long").distinct())
 
 
-def _bit(i):
-    """A long with only bit ``i`` (a column from 0 to 31) set."""
-    return F.call_function("shiftleft", F.lit(1).cast("long"), i)
+def _one_bit_deleted(half: Column) -> Column:
+    """All variants of a 32-bit half with one of its set bits cleared."""
+    bits = F.array(*(F.lit(1 << i).cast("long") for i in range(32)))
+    return F.transform(F.filter(bits, lambda bit: half.bitwiseAND(bit) != 0), lambda bit: half.bitwiseXOR(bit))
 
 
 def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -143,7 +141,7 @@ def spanning_links(group: np.ndarray, prints: np.ndarray, max_bits: int) -> tupl
     left, right, held = [], [], 0
     here, step = root[:-1], 1
     while len(here := here[here + step < len(group)]) and len(here := here[group[here] == group[here + step]]):
-        close = here[np.bitwise_count(prints[here] ^ prints[here + step]) <= max_bits]
+        close = here[np.bitwise_count((prints[here] ^ prints[here + step]).view(np.uint64)) <= max_bits]
         left.append(close)
         right.append(close + step)
         held += len(close)
