@@ -61,16 +61,19 @@ def image_type(df: DataFrame) -> str:
     return "struct<" + ", ".join(parts) + ">"
 
 
-def encode_envelopes(events: DataFrame, topic: str, partitions: int = 8,
+def encode_envelopes(events: DataFrame, topic: str, partitions: int | None = None,
                      key_cols: tuple[str, ...] = ("match_id", "player_slot"),
-                     connector: str = "spark", db: str = "staging", table: str = "player_rows") -> DataFrame:
+                     connector: str = "spark", db: str = "staging", table: str = "player_rows",
+                     first_offsets: dict[int, int] | None = None) -> DataFrame:
     """Encode change events as topic rows (topic, partition, offset, timestamp, key, value).
 
     ``events`` is either (op, before, after) or op plus the 22 staging columns
     (the row is the after-image for inserts and the before-image for deletes).
     Messages are hash-partitioned on the row key so one key's changes stay in
-    order on one partition; offsets are dense within each partition and are
-    derived from the row position without a sort.
+    order on one partition; ``key`` holds it as JSON.  Offsets are dense within
+    each partition, from ``first_offsets`` on (default 0), and are derived from
+    the row position without a sort.  ``source.pos`` repeats the offset, so that
+    equal rows give different messages and none is taken for a re-sent copy.
     """
     if "after" not in events.columns:
         img = _image(STAGING_COLUMNS)
@@ -81,29 +84,37 @@ def encode_envelopes(events: DataFrame, topic: str, partitions: int = 8,
             F.when(F.col("op") != "d", img).otherwise(none).alias("after"),
         )
     row = F.when(F.col("after").isNotNull(), F.col("after")).otherwise(F.col("before"))
-    key_hash = F.xxhash64(*[row[k] for k in key_cols])
+    key = F.struct(*[row[k].alias(k) for k in key_cols])
+    pid = F.spark_partition_id()
+    first = F.coalesce(F.try_element_at(F.create_map(*[F.lit(x) for kv in first_offsets.items() for x in kv]), pid),
+                       F.lit(0)) if first_offsets else F.lit(0)
+    placed = events.select("op", "before", "after", key.alias("_key")).repartition(
+        partitions or int(events.sparkSession.conf.get("spark.sql.shuffle.partitions")), "_key").select(
+        "*", pid.alias("partition"),
+        (first + F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33)).alias("offset"))
     now_ms = F.unix_millis(F.current_timestamp())
     source = F.struct(
         F.lit("1").alias("version"), F.lit(connector).alias("connector"), F.lit(topic).alias("name"),
         now_ms.alias("ts_ms"), F.lit("false").alias("snapshot"), F.lit(db).alias("db"),
-        F.lit(table).alias("table"),
+        F.lit(table).alias("table"), F.col("offset").alias("pos"), F.lit(0).alias("row"),
     )
     payload = F.struct(F.col("before"), F.col("after"), source.alias("source"), F.col("op"),
                        now_ms.alias("ts_ms"), F.lit(None).cast("string").alias("transaction"))
     value = F.to_json(F.struct(payload.alias("payload")), {"ignoreNullFields": "false"})
-    spread = events.select(key_hash.alias("_h"), value.alias("_v")).repartition(partitions, "_h")
-    pid = F.spark_partition_id()
-    return spread.select(
-        F.lit(topic).alias("topic"),
-        pid.alias("partition"),
-        (F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33)).alias("offset"),
+    return placed.select(
+        F.lit(topic).alias("topic"), "partition", "offset",
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestamp_type"),
-        F.lit(None).cast("binary").alias("key"),
-        F.encode(F.col("_v"), "UTF-8").alias("value"),
+        F.encode(F.to_json("_key", {"ignoreNullFields": "false"}), "UTF-8").alias("key"),
+        F.encode(value, "UTF-8").alias("value"),
     )
 
 
+def next_offsets(topic: DataFrame) -> dict[int, int]:
+    """The offset that follows the last stored one, for each partition of a landed topic."""
+    return {r["partition"]: r["last"] + 1 for r in topic.groupBy("partition").agg(F.max("offset").alias("last")).collect()}
+
+
 def write_topic(messages: DataFrame, topic: str, servers: str | None = None, path: str | None = None,
                 options: dict | None = None) -> None:
     """Publish encoded change messages.

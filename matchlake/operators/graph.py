@@ -8,15 +8,14 @@ checkpoint folder and read back, which cuts the lineage each time.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchlake.operators.tables import remove_tree
 from matchlake.session import run_dir
 
-# Node-indexed vectors up to this many rows are broadcast to the tasks.
-BROADCAST_NODES = 2_000_000
-
 # Power-iteration steps planned together between two written tables.
 STEPS_PER_WRITE = 4
 
@@ -45,7 +44,7 @@ class _Steps:
 
 
 def pagerank(spark: SparkSession, nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
-             tol: float = 1e-10, max_iter: int = 1000) -> DataFrame:
+             tol: float = 1e-10) -> DataFrame:
     """Weighted PageRank: (id, rank_value), ranks summing to 1.
 
     ``nodes`` has ``id``; ``edges`` has ``src``, ``dst`` and a positive
@@ -65,9 +64,6 @@ def pagerank(spark: SparkSession, nodes: DataFrame, edges: DataFrame, damping: f
         "id", F.coalesce("_dangling", F.lit(True)).alias("dangling"))
     ranks = steps.save(nd.select("id", "dangling", F.lit(1.0 / n).alias("r"), F.lit(0.0).alias("_old")), 0)
     dangling_mass = ranks.where("dangling").agg(F.sum("r")).first()[0] or 0.0
-    # The rank vector has one row per node; it is broadcast when the node count
-    # (known exactly) is small, so the edge list is never shuffled to meet it.
-    small = n <= BROADCAST_NODES
     # Without dangling nodes no global sum is needed between steps, so several
     # steps are chained in one plan and written once; the stop test uses the
     # change of the last step of each chain.
@@ -75,14 +71,14 @@ def pagerank(spark: SparkSession, nodes: DataFrame, edges: DataFrame, damping: f
 
     def step(ranks: DataFrame, base: float) -> DataFrame:
         r_src = ranks.select(F.col("id").alias("src"), "r")
-        flow = norm.join(F.broadcast(r_src) if small else r_src, "src").groupBy("dst").agg(
+        flow = norm.join(r_src, "src").groupBy("dst").agg(
             F.sum(F.col("p") * F.col("r")).alias("_in")).withColumnRenamed("dst", "id")
-        return ranks.drop("_old").join(F.broadcast(flow) if small else flow, "id", "left").select(
+        return ranks.drop("_old").join(flow, "id", "left").select(
             "id", "dangling", (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("r"),
             F.col("r").alias("_old"))
 
     i = 0
-    while i < max_iter:
+    while True:
         new = ranks
         for _ in range(chain):
             new = step(new, (damping * dangling_mass + (1.0 - damping)) / n)
@@ -96,7 +92,7 @@ def pagerank(spark: SparkSession, nodes: DataFrame, edges: DataFrame, damping: f
     return ranks.select("id", F.col("r").alias("rank_value"))
 
 
-def connected_components(spark: SparkSession, memberships: DataFrame, max_iter: int = 10_000) -> DataFrame:
+def connected_components(spark: SparkSession, memberships: DataFrame) -> DataFrame:
     """Components of the graph linking members of a common group.
 
     ``memberships`` has ``node`` and ``group`` (e.g. account and match).  Two
@@ -120,7 +116,7 @@ def connected_components(spark: SparkSession, memberships: DataFrame, max_iter:
     steps = _Steps(spark, "components")
     labels = steps.save(cm.select("group").distinct().select(
         "group", F.col("group").alias("label"), F.lit(True).alias("_moved")), 0)
-    for i in range(1, max_iter + 1):
+    for i in count(1):
         cur = labels.select("group", "label")
         per_node = cm.join(cur, "group").groupBy("node").agg(F.min("label").alias("_c"))
         per_group = cm.join(per_node, "node").groupBy("group").agg(F.min("_c").alias("_g"))
@@ -150,14 +146,10 @@ def connected_components(spark: SparkSession, memberships: DataFrame, max_iter:
 def dense_ids(spark: SparkSession, keys: DataFrame, key: str, out: str, buckets: int | None = None) -> DataFrame:
     """Attach a dense 32-bit id (0..n-1) to each distinct ``key`` (for ML models that need int ids).
 
-    Keys that already fit a non-negative int are used as they are (checked with
-    one aggregate).  Otherwise keys are hashed into buckets, numbered within
+    Keys are hashed into buckets, numbered within
     their bucket, and shifted by the sizes of the earlier buckets (a table with
     one row per bucket), so no step orders all keys in one task.
     """
-    lo, hi = keys.agg(F.min(key), F.max(key)).first()
-    if lo is None or (lo >= 0 and hi < 2**31):
-        return keys.select(key, F.col(key).cast("int").alias(out))
     n = buckets or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     b = keys.select(key).distinct().withColumn("_b", F.pmod(F.xxhash64(key), F.lit(n)))
     b = b.withColumn("_rn", F.row_number().over(Window.partitionBy("_b").orderBy(key)) - 1)

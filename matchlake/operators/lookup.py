@@ -2,12 +2,9 @@
 
 Two equivalent strategies are offered:
 
-* ``lookup_join`` / ``multi_lookup_join``: left equi-joins.  When the catalog is
-  below ``broadcast_rows`` (checked with a count, catalogs are small fixed
-  tables) it is broadcast, so the fact side is never shuffled and the ten item
-  roles reuse one broadcast; above the bound the joins are left to Spark's
-  planner (sort-merge, or a broadcast that adaptive execution picks after
-  measuring).
+* ``lookup_join`` / ``multi_lookup_join``: left equi-joins.  Spark broadcasts a
+  small catalog, so the fact side is not shuffled and the ten item roles reuse
+  one broadcast; it picks another join for a large one.
 * ``map_lookup`` / ``multi_map_lookup``: a join-free lookup in an id -> name map
   column, for streams or narrow projections.
 
@@ -21,9 +18,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest catalog broadcast to every task without further thought.
-BROADCAST_ROWS = 1_000_000
-
 
 class DuplicateCatalogId(ValueError):
     """A catalog holds the same id more than once."""
@@ -37,21 +31,16 @@ def check_unique_ids(dim: DataFrame, id_col: str = "id") -> DataFrame:
     return dim
 
 
-def _maybe_broadcast(dim: DataFrame, broadcast_rows: int) -> DataFrame:
-    n = dim.count()
-    return F.broadcast(dim) if n <= broadcast_rows else dim
-
-
 def lookup_join(fact: DataFrame, dim: DataFrame, column: str, out: str,
                 id_col: str = "id", name_col: str = "name", drop: bool = True,
-                broadcast_rows: int = BROADCAST_ROWS, checked: bool = False) -> DataFrame:
+                checked: bool = False) -> DataFrame:
     """Left-join ``dim`` on ``fact[column] = dim[id_col]`` and add ``dim[name_col]`` as ``out``."""
-    return multi_lookup_join(fact, dim, {column: out}, id_col, name_col, drop, broadcast_rows, checked)
+    return multi_lookup_join(fact, dim, {column: out}, id_col, name_col, drop, checked)
 
 
 def multi_lookup_join(fact: DataFrame, dim: DataFrame, roles: dict[str, str],
                       id_col: str = "id", name_col: str = "name", drop: bool = True,
-                      broadcast_rows: int = BROADCAST_ROWS, checked: bool = False) -> DataFrame:
+                      checked: bool = False) -> DataFrame:
     """One dimension in several roles: ``roles`` maps fact column -> output column.
 
     With ``drop`` the id column is replaced by the name in its position.
@@ -59,7 +48,6 @@ def multi_lookup_join(fact: DataFrame, dim: DataFrame, roles: dict[str, str],
     small = dim.select(F.col(id_col).alias("_lk_id"), F.col(name_col).alias("_lk_name"))
     if not checked:
         check_unique_ids(small, "_lk_id")
-    small = _maybe_broadcast(small, broadcast_rows)
     out = fact
     for i, (column, target) in enumerate(roles.items()):
         d = small.select(F.col("_lk_id").alias(f"_lk_id{i}"), F.col("_lk_name").alias(f"_lk_name{i}"))

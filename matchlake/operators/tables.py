@@ -88,31 +88,21 @@ def precombine(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     return latest.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in payload]).select(*df.columns)
 
 
-# Most partition values a batch may touch for them to be listed in the scan's
-# partition filter; above it, the stored side is restricted by a semi join.
-MAX_LISTED_PARTITIONS = 10_000
-
-
 def touched_partitions(stored: DataFrame, incoming: DataFrame, partition_by: list[str]) -> DataFrame:
     """The stored rows in the partitions ``incoming`` touches, reading only those partitions.
 
-    The touched partition values (at most one per partition of the table) are
-    collected and written into the scan's partition filter, so Spark lists and
-    reads only those directories.
+    The touched values of each partition column are collected and written into
+    the scan's partition filter, so Spark lists and reads only those
+    directories.  With several partition columns, combinations of touched values
+    are read too; their rows are written back unchanged.
     """
-    values = incoming.select(*partition_by).distinct().limit(MAX_LISTED_PARTITIONS + 1).collect()
-    if len(values) > MAX_LISTED_PARTITIONS:
-        return stored.join(incoming.select(*partition_by).distinct(), partition_by, "left_semi")
-    if not values:
-        return stored.where(F.lit(False))
-    cond = None
-    for v in values:
-        term = None
-        for c in partition_by:
-            t = F.col(c).isNull() if v[c] is None else (F.col(c) == F.lit(v[c]))
-            term = t if term is None else term & t
-        cond = term if cond is None else cond | term
-    return stored.where(cond)
+    values = incoming.select(*partition_by).distinct().collect()
+    touched = stored
+    for c in partition_by:
+        known = list({v[c] for v in values if v[c] is not None})
+        null = F.col(c).isNull() if any(v[c] is None for v in values) else F.lit(False)
+        touched = touched.where(F.col(c).isin(known) | null)
+    return touched
 
 
 def upsert_merge(spark: SparkSession, batch: DataFrame, path: str, keys: list[str], order: list[str],
@@ -141,7 +131,7 @@ def upsert_merge(spark: SparkSession, batch: DataFrame, path: str, keys: list[st
 
 def write_merge(merge: DataFrame, path: str, partition_by: list[str]) -> None:
     """Overwrite the touched partitions with the kept rows of an :func:`upsert_merge`."""
-    kept = merge.where(F.col("_keep")).drop("_src", "_keep")
+    kept = merge.where(F.col("_keep")).drop("_src", "_keep").hint("rebalance", *partition_by)
     (kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from matchlake.functions.columns import (
     as_set, date_parts, epoch_to_timestamp, first_per_key, count_mismatched, pack_array, player_outcome)
 from matchlake.operators import cdc
-from matchlake.operators.changes import encode_envelopes, write_topic
+from matchlake.operators.changes import encode_envelopes, next_offsets, write_topic
 from matchlake.operators.lookup import multi_lookup_join
 from matchlake.operators.reshape import widen_by_position, zip_flatten
-from matchlake.operators.tables import partitioned_layout, staging_append
+from matchlake.operators.tables import partitioned_layout, path_exists, staging_append
 from matchlake.plans.common import hero_dimension, item_dimension, table
 from matchlake.schemas import ITEM_SLOTS, PLAYER_FIELDS, STAGING_COLUMNS, STAGING_SCHEMA, TOPIC_SCHEMA
 from matchlake.session import run_dir
@@ -39,7 +39,7 @@ def detail_document_ingest(spark: SparkSession, base_dir: str, out_dir: str | No
 
 
 def staging_change_capture(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                           topic: str = "staging.player_rows", topic_partitions: int = 8) -> DataFrame:
+                           topic: str = "staging.player_rows", topic_partitions: int | None = None) -> DataFrame:
     """Insert and delete events that turn the staged snapshot into what the documents now imply.
 
     The events are encoded as change envelopes and written to a topic folder;
@@ -50,7 +50,8 @@ def staging_change_capture(spark: SparkSession, base_dir: str, out_dir: str | No
     old = table(spark, base_dir, "staged_players")
     diff = cdc.multiset_diff(new, old)
     path = out_dir or run_dir(spark, "change_topic")
-    messages = encode_envelopes(diff, topic=topic, partitions=topic_partitions)
+    stored = next_offsets(spark.read.schema(TOPIC_SCHEMA).parquet(path)) if path_exists(spark, path) else None
+    messages = encode_envelopes(diff, topic=topic, partitions=topic_partitions, first_offsets=stored)
     write_topic(messages, topic, path=path)
     back = decoded_events(spark.read.schema(TOPIC_SCHEMA).parquet(path))
     image = F.when(F.col("op") == "d", F.col("before")).otherwise(F.col("after"))

@@ -78,7 +78,8 @@ def item_build_clusters(spark: SparkSession, base_dir: str, k: int = 8, top_item
     if p.where(F.size("ids") > 0).isEmpty():
         schema = "cluster_id int, players bigint, share double, win_rate double, top_items array<string>"
         return spark.createDataFrame([], schema)
-    cv = CountVectorizer(inputCol="tokens", outputCol="features", binary=True, minDF=1.0).fit(p)
+    cv = CountVectorizer(inputCol="tokens", outputCol="features", binary=True, minDF=1.0,
+                         vocabSize=p.select(F.explode("ids")).distinct().count()).fit(p)
     vec = cv.transform(p).persist()
     km = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster_id", maxIter=20, tol=1e-4).fit(vec)
     assigned = km.transform(vec).select("cluster_id", "win", "ids").persist()

@@ -7,7 +7,8 @@ turn a join into a broadcast once it has measured the smaller side.
 
 Jobs that write tables (sinks, checkpoints, streaming state) write below the
 cluster's shared checkpoint folder, ``spark.checkpoint.dir``.  When the session
-has none (a laptop or a unit test) a fresh temporary folder is made and set.
+has none, a fresh temporary folder is made and set in local mode (a laptop or a
+unit test); on a cluster that is an error, since executors could not see it.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         key = id(spark.sparkContext)
         if key not in _LOCAL_SCRATCH:
             _LOCAL_SCRATCH[key] = tempfile.mkdtemp(prefix="matchlake-")

@@ -8,8 +8,8 @@ the parse is a built-in JVM expression, so decoding stays in generated code.
 Every message is classified:
 
 * ``tombstone``  the value is NULL (a delete is followed by one);
-* ``malformed``  not valid UTF-8, not JSON, a field that does not fit its type,
-                 or no ``payload`` object;
+* ``malformed``  not valid UTF-8, not one JSON value, or no ``payload`` object
+                 (a field of another type than declared is NULL, not malformed);
 * ``no_after``   the payload has no after-image (deletes);
 * ``ok``         an after-image is present.
 """
@@ -35,11 +35,21 @@ def envelope(value: str | Column = "value") -> Column:
     return F.from_json(v.cast("string"), ENVELOPE_SCHEMA, _JSON_OPTIONS)
 
 
+def has_object(text: Column, field: str) -> Column:
+    """Whether a text is exactly one JSON value whose ``field`` is an object.
+
+    ``from_json`` also accepts single quotes and text after the value.  The
+    strict parser doesn't, once the text is wrapped in a list.
+    """
+    values = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    kind = F.schema_of_variant(F.try_variant_get(values, f"$[0].{field}", "variant"))
+    return F.coalesce(F.try_variant_get(values, "$[1]", "variant").isNull() & kind.startswith("OBJECT"), F.lit(False))
+
+
 def decode_messages(df: DataFrame, value: str = "value") -> DataFrame:
     """Add ``_env`` (parsed envelope), ``parsed`` (usable envelope) and ``status``.
 
-    ``parsed`` is true when the value is valid UTF-8 JSON whose fields fit the
-    envelope schema and which has a ``payload`` object.
+    ``parsed`` is true when the value is valid UTF-8 JSON with a ``payload`` object.
     """
     text = F.col(value).cast("string")
     env = F.from_json(text, ENVELOPE_SCHEMA, _JSON_OPTIONS)
@@ -47,7 +57,7 @@ def decode_messages(df: DataFrame, value: str = "value") -> DataFrame:
     parsed = (
         F.col(value).isNotNull()
         & F.is_valid_utf8(text)
-        & F.col(f"_env.{CORRUPT_FIELD}").isNull()
+        & has_object(text, "payload")
         & F.col("_env.payload").isNotNull()
     )
     status = (

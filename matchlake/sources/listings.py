@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.schemas import CORRUPT_FIELD, LISTING_BODY_SCHEMA
+from matchlake.sources.changes import has_object
 
 _JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD}
 
@@ -19,7 +20,7 @@ def parse_listings(listings: DataFrame) -> DataFrame:
     """Add ``doc`` (parsed body), ``usable`` and ``reason`` (NULL when usable)."""
     doc = F.from_json(F.col("body"), LISTING_BODY_SCHEMA, _JSON_OPTIONS)
     out = listings.withColumn("doc", doc)
-    parsed = F.col("body").isNotNull() & F.col(f"doc.{CORRUPT_FIELD}").isNull() & F.col("doc").isNotNull()
+    parsed = has_object(F.col("body"), "result") & F.col("doc").isNotNull()
     reason = (
         F.when(F.coalesce(F.col("http_status"), F.lit(-1)) != 200, F.lit("http_status"))
         .when(~F.coalesce(parsed, F.lit(False)), F.lit("unparsable"))
