@@ -25,18 +25,19 @@ def zip_flatten(df: DataFrame, parents: dict[str, str], arrays: dict[str, str],
 
 
 def widen_by_position(df: DataFrame, array: str, fields: list[str], n: int = 10,
-                      keep: dict[str, str] | None = None, prefix: str = "p") -> DataFrame:
+                      keep: dict[str, str] | None = None, prefix: str = "p", rest: str = "rest") -> DataFrame:
     """Element i of ``array`` becomes columns ``{prefix}{i+1}_{field}`` for i < n.
 
     Goes by array position, not by any slot value.  Missing elements give
     NULL (``try_element_at`` never fails past the end); elements past the
-    ``n``-th are not represented.
+    ``n``-th stay together in the array column ``rest``.
     """
     cols: list[Column] = [F.col(src).alias(name) for name, src in (keep or {}).items()]
     for i in range(n):
         el = F.try_element_at(F.col(array), F.lit(i + 1))
         cols += [el[f].alias(f"{prefix}{i + 1}_{f}") for f in fields]
-    return df.select(*cols)
+    more = F.slice(F.col(array), n + 1, F.greatest(F.size(array) - n, F.lit(0)))
+    return df.select(*cols, F.transform(more, lambda el: F.struct(*[el[f].alias(f) for f in fields])).alias(rest))
 
 
 def catalog_rows(df: DataFrame, array: str, id_field: str = "id", name_field: str = "name",

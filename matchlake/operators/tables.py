@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from matchlake.session import checkpoint_root
+from matchlake.session import checkpoint_root, run_dir
 
 
 def _fs(spark: SparkSession, path: str):
@@ -52,9 +52,20 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(s, d))
 
 
-def staging_append(df: DataFrame, path: str) -> None:
-    """Append raw rows to a keyless table; nothing is de-duplicated."""
-    df.write.mode("append").parquet(path)
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new shared folder and read it back: computed once, and of a size the planner knows."""
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def staging_append(df: DataFrame, path: str, batch_id: int) -> None:
+    """Append a batch of raw rows to a keyless table; nothing is de-duplicated.
+
+    Each batch has its own folder, so a batch that is run again after a failure
+    replaces what it had written.
+    """
+    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
 def partitioned_layout(df: DataFrame, path: str, cols: list[str], order_by: list[Column] | None = None,

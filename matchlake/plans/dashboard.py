@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchlake.functions.columns import epoch_to_timestamp, is_identified, item_id_set, safe_ratio, utc_date
+from matchlake.operators.tables import written
 from matchlake.plans.common import current_docs, current_players, hero_dimension, table, win_counts
 from matchlake.schemas import ITEM_SLOTS, PLACEHOLDER_ACCOUNT, SIDE_THRESHOLD
 from matchlake.sources.details import usable_details
@@ -168,9 +169,14 @@ def rolling_hero_win_rate(spark: SparkSession, base_dir: str, days: int = 7) ->
 
 
 def stat_outlier_players(spark: SparkSession, base_dir: str, threshold: float = 3.0) -> DataFrame:
-    """Players whose gold per minute is more than ``threshold`` standard deviations off their hero's mean."""
+    """Players whose gold per minute is more than ``threshold`` standard deviations off their hero's mean.
+
+    The figures per hero are written first: Spark then knows how small they are
+    and leaves the player rows where they are.
+    """
     p = current_players(spark, base_dir).where(F.col("hero_id").isNotNull() & F.col("gold_per_min").isNotNull())
-    stats = p.groupBy("hero_id").agg(F.avg("gold_per_min").alias("_mean"), F.stddev_pop("gold_per_min").alias("_sd"))
+    stats = written(p.groupBy("hero_id").agg(F.avg("gold_per_min").alias("_mean"), F.stddev_pop("gold_per_min").alias("_sd")),
+                    "hero_gold")
     z = (F.col("gold_per_min") - F.col("_mean")) / F.col("_sd")
     return (p.join(stats, "hero_id").where(F.col("_sd") > 0)
             .select("match_id", "player_slot", "hero_id", "gold_per_min", z.alias("z"))

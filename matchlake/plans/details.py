@@ -13,11 +13,13 @@ from matchlake.operators.lookup import multi_lookup_join
 from matchlake.operators.reshape import widen_by_position, zip_flatten
 from matchlake.operators.tables import partitioned_layout, path_exists, staging_append
 from matchlake.plans.common import hero_dimension, item_dimension, table
-from matchlake.schemas import ITEM_SLOTS, PLAYER_FIELDS, STAGING_COLUMNS, STAGING_SCHEMA, TOPIC_SCHEMA
-from matchlake.session import run_dir
+from matchlake.schemas import ITEM_SLOTS, PLAYER_FIELDS, STAGING_COLUMNS, STAGING_SCHEMA, TABLE_SCHEMAS, TOPIC_SCHEMA
+from matchlake.session import prepare, run_dir, table_path
 from matchlake.sources.changes import decoded_events
 from matchlake.sources.details import (
     current_documents, first_documents, player_rows, rejected_details, slim_details, usable_details)
+from matchlake.sources.tables import table_stream
+from matchlake.streaming.queries import checkpointed_query
 
 
 def staging_rows(details: DataFrame) -> DataFrame:
@@ -25,17 +27,26 @@ def staging_rows(details: DataFrame) -> DataFrame:
     return player_rows(usable_details(details)).select(*STAGING_COLUMNS)
 
 
-def detail_document_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+def detail_document_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                           max_files: int | None = None) -> DataFrame:
     """Reshape usable detail documents into staging rows and append them to the staging table.
 
-    Error and unparsable responses are written aside with a reason.  Returns
-    the staging table as read back.
+    Error and unparsable responses are written aside with a reason.  With the
+    same ``out_dir``, a later run takes only the files that landed since.
+    ``max_files`` bounds the files of a micro-batch.  Returns the staging table as
+    read back.
     """
-    details = table(spark, base_dir, "match_details")
     path = out_dir or run_dir(spark, "staging")
-    rejected_details(details).write.mode("append").parquet(f"{path}/rejected")
-    staging_append(staging_rows(details), f"{path}/staged_players")
-    return spark.read.schema(STAGING_SCHEMA).parquet(f"{path}/staged_players")
+
+    def ingest(details: DataFrame, batch_id: int) -> None:
+        staging_append(rejected_details(details), f"{path}/rejected", batch_id)
+        staging_append(staging_rows(details), f"{path}/staged_players", batch_id)
+
+    landed = table_stream(prepare(spark), table_path(base_dir, "match_details"), TABLE_SCHEMAS["match_details"], max_files)
+    checkpointed_query(landed.writeStream.foreachBatch(ingest), "detail_document_ingest", f"{path}/_checkpoint", wait=True)
+    if not path_exists(spark, f"{path}/staged_players"):
+        return spark.createDataFrame([], STAGING_SCHEMA)
+    return spark.read.schema(STAGING_SCHEMA).parquet(f"{path}/staged_players").select(*STAGING_COLUMNS)
 
 
 def staging_change_capture(spark: SparkSession, base_dir: str, out_dir: str | None = None,
@@ -141,13 +152,13 @@ def wide_match_rows(spark: SparkSession, base_dir: str, slots: int = 10) -> Data
     """One wide row per match from its current document: match fields and ``p1_``..``p10_`` player fields.
 
     Players are placed by their position in the document's list (not by slot
-    value); a shorter roster leaves NULL columns and players past the tenth are
-    not represented.
+    value); a shorter roster leaves NULL columns, and players past the tenth are
+    in the array ``more_players``.
     """
-    docs = current_documents(slim_details(table(spark, base_dir, "match_details")))
-    keep = {"match_id": "match_id", "start_time": "result.start_time", "radiant_win": "result.radiant_win",
+    docs = current_documents(slim_details(table(spark, base_dir, "match_details"), extra_match_fields=["match_seq_num"]))
+    keep = {"match_id": "match_id", "match_seq_num": "result.match_seq_num", "start_time": "result.start_time", "radiant_win": "result.radiant_win",
             "duration": "result.duration", "cluster": "result.cluster", "lobby_type": "result.lobby_type"}
-    return widen_by_position(docs, "result.players", PLAYER_FIELDS, n=slots, keep=keep)
+    return widen_by_position(docs, "result.players", PLAYER_FIELDS, n=slots, keep=keep, rest="more_players")
 
 
 def zipped_player_rows(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -96,13 +96,14 @@ def listing_roster_consistency(spark: SparkSession, base_dir: str) -> DataFrame:
                                                        p["hero_id"].alias("hero_id"))),
             F.array().cast("array<struct<player_slot:int,account_id:bigint,hero_id:int>>"))
 
-    return j.select(
+    # As columns of their own, the rosters are built once per match and not again for every slot.
+    rosters = j.select(
         "match_id",
         F.coalesce(F.size("lp"), F.lit(0)).alias("listed_players"),
         F.coalesce(F.size("dp"), F.lit(0)).alias("detail_players"),
-        count_mismatched(first_per_key(slim("lp"), "player_slot"), first_per_key(slim("dp"), "player_slot"),
-                         "player_slot").cast("int").alias("mismatched_slots"),
-    )
+        first_per_key(slim("lp"), "player_slot").alias("listed"), first_per_key(slim("dp"), "player_slot").alias("detail"))
+    return rosters.select("match_id", "listed_players", "detail_players",
+                          count_mismatched("listed", "detail", "player_slot").cast("int").alias("mismatched_slots"))
 
 
 def listing_sequence_gaps(spark: SparkSession, base_dir: str, bucket_bits: int = 20) -> DataFrame:

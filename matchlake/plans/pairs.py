@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from matchlake.functions.columns import item_id_set
 from matchlake.operators.graph import pagerank
 from matchlake.operators.itemsets import association_rules, frequent_itemsets, unordered_pairs
+from matchlake.operators.tables import written
 from matchlake.plans.common import current_players
 
 
@@ -103,7 +104,7 @@ def item_association_rules(spark: SparkSession, base_dir: str, min_support: floa
                            min_confidence: float = 0.3) -> DataFrame:
     """Rules X -> y between frequent item sets, with confidence, support and lift."""
     sets = _item_sets(spark, base_dir)
-    freq = frequent_itemsets(sets, "items", min_support)
+    freq = written(frequent_itemsets(sets, "items", min_support), "frequent_itemsets")
     return association_rules(freq, sets.count(), min_confidence)
 
 

@@ -6,7 +6,7 @@ with usable as (
     select * from usable
     qualify row_number() over (partition by result.match_id order by fetched_at desc, file_name desc) = 1
 )
-select result.match_id as match_id, result.start_time as start_time, result.radiant_win as radiant_win,
+select result.match_id as match_id, result.match_seq_num as match_seq_num, result.start_time as start_time, result.radiant_win as radiant_win,
        result.duration as duration, result.cluster as cluster, result.lobby_type as lobby_type,
        result.players[1].account_id as p1_account_id,
        result.players[1].player_slot as p1_player_slot,
@@ -167,5 +167,6 @@ select result.match_id as match_id, result.start_time as start_time, result.radi
        result.players[10].item_neutral as p10_item_neutral,
        result.players[10].leaver_status as p10_leaver_status,
        result.players[10].gold_per_min as p10_gold_per_min,
-       result.players[10].xp_per_min as p10_xp_per_min
+       result.players[10].xp_per_min as p10_xp_per_min,
+       list_transform(result.players[11:], lambda p: row(p.account_id, p.player_slot, p.hero_id, p.item_0, p.item_1, p.item_2, p.item_3, p.item_4, p.item_5, p.backpack_0, p.backpack_1, p.backpack_2, p.item_neutral, p.leaver_status, p.gold_per_min, p.xp_per_min)) as more_players
 from cur

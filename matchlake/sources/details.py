@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from matchlake.schemas import MATCH_FIELDS, PLAYER_FIELDS
 
 
-def slim_details(details: DataFrame, player_fields: list[str] | None = None) -> DataFrame:
-    """Detail rows reduced to the match fields and the named player fields.
+def slim_details(details: DataFrame, player_fields: list[str] | None = None,
+                 extra_match_fields: list[str] | None = None) -> DataFrame:
+    """Detail rows reduced to the match fields (and any extra ones) and the named player fields.
 
     The projection sits directly on the scan, so the Parquet reader skips all
     other fields, above all each player's ability-upgrade list.  The result keeps
@@ -25,7 +26,7 @@ def slim_details(details: DataFrame, player_fields: list[str] | None = None) ->
     fields = player_fields or PLAYER_FIELDS
     r = F.col("result")
     players = F.arrays_zip(*[F.col(f"result.players.{f}").alias(f) for f in fields])
-    kept = ["match_id", "start_time", "radiant_win", "duration", "cluster", "lobby_type", "error"]
+    kept = ["match_id", "start_time", "radiant_win", "duration", "cluster", "lobby_type", "error", *(extra_match_fields or [])]
     result = F.when(r.isNotNull(), F.struct(*[r[c].alias(c) for c in kept],
                                             F.when(r["players"].isNotNull(), players).alias("players")))
     return details.select("file_name", "fetched_at", result.alias("result"))

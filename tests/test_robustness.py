@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import json
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from matchlake.operators.changes import encode_envelopes, next_offsets
-from matchlake.operators.tables import keyed_upsert
+from matchlake.operators.reshape import widen_by_position
+from matchlake.operators.tables import keyed_upsert, partitioned_layout
 from matchlake.plans import details, lake
 from matchlake.schemas import STAGING_COLUMNS
 from matchlake.sources.changes import decode_messages
@@ -90,3 +92,30 @@ def test_message_status_is_strict_about_json_only(spark):
     rows = decode_messages(df).select(F.col("value").cast("string").alias("v"), "status", "_env.payload.after.match_id").collect()
     assert {r.v: r.status for r in rows} == cases
     assert {r.match_id for r in rows if r.v == good} == {5}
+
+
+def test_ingest_takes_only_newly_landed_files(spark, data_root, tmp_path):
+    landed = f"{tmp_path}/match_details.parquet"
+    documents = spark.read.parquet(f"{data_root}/sf0.001/match_details.parquet")
+    documents.repartition(2).write.parquet(landed)
+    ingest = lambda: details.detail_document_ingest(spark, str(tmp_path), out_dir=f"{tmp_path}/staging", max_files=1).count()
+    first = ingest()
+    assert first and ingest() == first
+    documents.write.mode("append").parquet(landed)
+    assert ingest() == 2 * first
+
+
+def test_wide_row_keeps_players_past_the_tenth(spark):
+    wide = widen_by_position(spark.range(1).selectExpr("transform(sequence(1, 12), i -> struct(i AS id)) AS players"),
+                             "players", ["id"], rest="more").first()
+    assert wide.p1_id == 1 and wide.p10_id == 10 and [p.id for p in wide.more] == [11, 12]
+
+
+def test_layout_files_keep_the_requested_order(spark, tmp_path):
+    rows = spark.range(500).select((F.col("id") % 3).alias("day"), F.xxhash64("id").alias("v"))
+    partitioned_layout(rows, str(tmp_path / "t"), ["day"], order_by=[F.col("v").desc()])
+    files = list((tmp_path / "t").rglob("*.parquet"))
+    assert len(files) >= 3
+    for file in files:
+        values = pq.read_table(file, partitioning=None)["v"].to_pylist()
+        assert values == sorted(values, reverse=True)
