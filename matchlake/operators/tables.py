@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from matchlake.session import checkpoint_root, run_dir
+from matchlake.session import run_dir
 
 
 def _fs(spark: SparkSession, path: str):
@@ -46,12 +46,6 @@ def remove_tree(spark: SparkSession, path: str) -> None:
     fs.delete(p, True)
 
 
-def rename(spark: SparkSession, src: str, dst: str) -> bool:
-    fs, s = _fs(spark, src)
-    _, d = _fs(spark, dst)
-    return bool(fs.rename(s, d))
-
-
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new shared folder and read it back: computed once, and of a size the planner knows."""
     path = run_dir(df.sparkSession, name)
@@ -117,27 +111,28 @@ def touched_partitions(stored: DataFrame, incoming: DataFrame, partition_by: lis
 
 
 def upsert_merge(spark: SparkSession, batch: DataFrame, path: str, keys: list[str], order: list[str],
-                 partition_by: list[str], schema: T.StructType | None = None) -> DataFrame:
-    """Decide an upsert without writing it.
+                 partition_by: list[str], decision: str, schema: T.StructType | None = None) -> DataFrame:
+    """Decide an upsert without touching the table.
 
     Returns every incoming row (precombined to one per key) and every stored row
     of the partitions the batch touches, with ``_src`` (0 stored, 1 incoming)
     and ``_keep`` (true for the newest row per key; a stored row wins a tie, so
     replaying a batch changes nothing).  Only the touched partitions are read
-    (see :func:`touched_partitions`).  The
-    result is checkpointed, which fixes the decision and cuts its lineage to the
-    files about to be replaced.
+    (see :func:`touched_partitions`).  The result is written to the folder
+    ``decision``: it holds the stored rows while their files are replaced, so an
+    interrupted overwrite can be repeated from it.
     """
-    checkpoint_root(spark)
     incoming = precombine(batch, keys, order).withColumn("_src", F.lit(1))
-    if not path_exists(spark, path):
-        return incoming.withColumn("_keep", F.lit(True)).checkpoint(eager=True)
-    cols = [c for c in incoming.columns if c != "_src"]
-    stored = spark.read.schema(schema or incoming.drop("_src").schema).parquet(path)
-    stored_touched = touched_partitions(stored, incoming, partition_by).select(*cols).withColumn("_src", F.lit(0))
-    w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in order], F.col("_src").asc())
-    both = stored_touched.unionByName(incoming)
-    return both.withColumn("_keep", F.row_number().over(w) == 1).checkpoint(eager=True)
+    if path_exists(spark, path):
+        cols = [c for c in incoming.columns if c != "_src"]
+        stored = spark.read.schema(schema or incoming.drop("_src").schema).parquet(path)
+        stored_touched = touched_partitions(stored, incoming, partition_by).select(*cols).withColumn("_src", F.lit(0))
+        w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in order], F.col("_src").asc())
+        merge = stored_touched.unionByName(incoming).withColumn("_keep", F.row_number().over(w) == 1)
+    else:
+        merge = incoming.withColumn("_keep", F.lit(True))
+    merge.write.mode("overwrite").parquet(decision)
+    return spark.read.schema(merge.schema).parquet(decision)
 
 
 def write_merge(merge: DataFrame, path: str, partition_by: list[str]) -> None:
@@ -155,7 +150,7 @@ def keyed_upsert(spark: SparkSession, batch: DataFrame, path: str, keys: list[st
     the touched partitions, keep the newest row per key, overwrite only those
     partitions.  Upserting the same batch twice leaves the table unchanged.
     """
-    merge = upsert_merge(spark, batch, path, keys, order, partition_by, schema)
+    merge = upsert_merge(spark, batch, path, keys, order, partition_by, run_dir(spark, "upsert"), schema)
     write_merge(merge, path, partition_by)
     return merge
 
@@ -164,23 +159,16 @@ def compact_layout(spark: SparkSession, src: str, dst: str, partition_by: list[s
                    schema: T.StructType, order_by: list[Column] | None = None) -> DataFrame:
     """Rewrite the table at ``src`` into a new layout at ``dst`` without changing its rows.
 
-    The new layout is written next to the old one; only after the write has
-    finished and its row count equals the source's is it switched in: ``src`` is
-    renamed aside (``<src>.replaced``) and ``dst`` is renamed into ``src``'s place.
+    ``src`` stays as it is, so a job that writes to it can go on; readers use
+    ``dst`` once this returns.
     """
     old = spark.read.schema(schema).parquet(src)
     new = old.withColumns(derive)
     partitioned_layout(new, dst, partition_by, order_by=order_by)
-    written = spark.read.parquet(dst)
-    if written.count() != old.count():
-        raise RuntimeError(f"compaction of {src} lost or repeated rows; the old layout is kept")
-    aside = src.rstrip("/") + ".replaced"
-    if not rename(spark, src, aside):
-        raise RuntimeError(f"could not move {src} aside")
-    if not rename(spark, dst, src):
-        rename(spark, aside, src)
-        raise RuntimeError(f"could not move {dst} into place; the old layout was restored")
-    return spark.read.parquet(src)
+    compacted = spark.read.schema(new.schema).parquet(dst)
+    if compacted.count() != old.count():
+        raise RuntimeError(f"{dst} does not hold the rows of {src}: was it written to meanwhile?")
+    return compacted
 
 
 def jdbc_append(df: DataFrame, url: str, table: str, **options) -> None:
