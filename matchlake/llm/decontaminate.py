@@ -1,15 +1,17 @@
 """Find benchmark items that leaked into documents.
 
 For every benchmark item, windows of exactly its length slide over a document.
-A window's 64-bit SimHash is compared with the item's: cut into sixteen blocks
-of four bits, two fingerprints at most fifteen bits apart agree in one block,
-so sixteen equality lookups find all items within that radius.  What they find
-is then compared exactly, shingle by shingle, each weighted by the letters in
-its words, so that a run of short function words proves little.
-
-A window that shares no five-word shingle with any item has similarity zero to
-all of them.  Windows are therefore only fingerprinted around shared shingles,
-which loses nothing and leaves most text with one table lookup per word.
+A window's 64-bit SimHash is compared with the item's: of twenty-one blocks of
+three bits, two fingerprints at most twenty bits apart agree in one, so
+twenty-one equality lookups find all items within that radius.  Short items
+need it that wide: at a similarity of 0.8 about one in a hundred is more than
+fifteen bits away.  What they find is then compared exactly, shingle by shingle,
+each weighted by the letters in its words, so that a run of short function words
+proves little.
+
+What a window shares with all items together bounds its similarity to each of
+them.  Only windows whose bound reaches the threshold are fingerprinted, which
+loses nothing and leaves most text with one table lookup per word.
 
 Documents are read once and never shuffled.  The benchmark is sent to the tasks
 in parts of bounded size, however large it is.
@@ -27,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SHINGLE = 5
-BLOCK_BITS = 4
+BLOCK_BITS = 3
 RADIUS = 64 // BLOCK_BITS - 1
 # Benchmark characters sent to the tasks in one part.
 PART_CHARS = 16_000_000
@@ -73,7 +75,7 @@ class _SameLength:
     def __init__(self, items: list[int], prints: np.ndarray):
         self.items, self.prints = np.array(items), prints
         self.by_block = []
-        for shift in range(0, 64, BLOCK_BITS):
+        for shift in range(0, 65 - BLOCK_BITS, BLOCK_BITS):
             value = self._block(prints, shift)
             order = np.argsort(value, kind="stable")
             self.by_block.append((shift, order, value[order]))
@@ -156,10 +158,12 @@ class LeakFinder:
         hashes, weights, marks = (np.concatenate([p[i] for p in pieces]) for i in (2, 3, 4))
         piece = np.repeat(np.arange(len(pieces)), [len(p[2]) for p in pieces])
         begins = np.searchsorted(piece, np.arange(len(pieces)))
-        sums, shared = _bit_sums(hashes), np.concatenate([[0], np.cumsum(marks)])
+        sums = _bit_sums(hashes)
+        total, shared = (np.concatenate([[0], np.cumsum(w)]) for w in (weights, weights * marks))
         for n, same_length in self.lengths.items():
             starts = np.arange(max(0, len(hashes) - n + 1))
-            starts = starts[(piece[starts] == piece[starts + n - 1]) & (shared[starts + n] > shared[starts])]
+            bound = (shared[starts + n] - shared[starts]) / (total[starts + n] - total[starts])
+            starts = starts[(piece[starts] == piece[starts + n - 1]) & (bound > 0) & (bound >= self.min_similarity)]
             for row, item in zip(*(x.tolist() for x in same_length.within_radius(_window_prints(sums, starts, n)))):
                 at = int(starts[row])
                 similarity = self._similarity(hashes[at:at + n].tolist(), weights[at:at + n].tolist(), item)

@@ -34,7 +34,7 @@ _MULTIPLIERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
 def ngrams(text: str | None) -> np.ndarray:
     """All runs of three letters or word boundaries, each packed into an integer; none if there is no letter."""
     spaced = _NO_LETTERS.sub(" ", f" {(text or '').lower()} ")
-    if spaced == " ":
+    if not any(map(str.isalpha, spaced)):
         return np.empty(0, np.uint64)
     codes = np.frombuffer(spaced.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
     return codes[:-2] << np.uint64(42) | codes[1:-1] << np.uint64(21) | codes[2:]

@@ -160,6 +160,27 @@ def test_leaked_items(spark, odd, monkeypatch):
     assert odd.where(F.size(decontaminate.leaked_items(F.col("text"), items.limit(0))) > 0).count() == 0
 
 
+def test_every_edited_leak_above_the_threshold_is_found():
+    rng = random.Random(12)
+    items = [(i, prose(300 + i, 15 + i)) for i in range(40)]
+    finder = decontaminate.LeakFinder(items, 0.8)
+    texts = []
+    for i in range(1200):
+        words = items[i % 40][1].split()
+        for _ in range(rng.randint(1, 2)):
+            at = rng.randrange(len(words))
+            words[at:at + 1] = rng.choice([["other"], [], [words[at], "other"]])
+        texts.append((i % 40, f"{prose(10_000 + i, 20)} {' '.join(words)} {prose(20_000 + i, 20)}"))
+    similar = 0
+    for (item, text), found in zip(texts, finder.find(t for _, t in texts)):
+        hashes, weights = decontaminate.shingles_of(decontaminate.words_of(text))
+        n = len(finder.shingles[item])
+        best = max(finder._similarity(hashes[at:at + n].tolist(), weights[at:at + n].tolist(), item) for at in range(len(hashes) - n + 1))
+        assert [(f["item_id"], f["similarity"]) for f in found] == ([(item, best)] if best >= 0.8 else [])
+        similar += best >= 0.8
+    assert similar > 200
+
+
 def test_apportionment_is_sainte_lague(spark):
     votes = [53000, 24000, 23000, 0, 12, 7000.5]
     for seats in (0, 1, 7, 100, 4321):
@@ -232,7 +253,7 @@ def test_language_is_learned_from_texts(spark, odd):
     model = language.train(docs.where("doc_id < 120"))
     held_out = docs.where("doc_id >= 120").select("lang", language.language(F.col("text"), model).alias("p")).collect()
     assert np.mean([r.lang == r.p.lang for r in held_out]) > 0.98 and all(0 <= r.p.score <= 1 for r in held_out)
-    assert [model.predict(t) for t in (None, "", "12 %")] == [("und", 0.0)] * 3
+    assert [model.predict(t) for t in (None, "", "12 %", "5² ½")] == [("und", 0.0)] * 4
     assert odd.select(language.language(F.col("text"), model)["lang"]).count() == odd.count()
 
 
