@@ -165,7 +165,7 @@ def test_every_edited_leak_above_the_threshold_is_found():
     items = [(i, prose(300 + i, 15 + i)) for i in range(40)]
     finder = decontaminate.LeakFinder(items, 0.8)
     texts = []
-    for i in range(1200):
+    for i in range(1600):
         words = items[i % 40][1].split()
         for _ in range(rng.randint(1, 2)):
             at = rng.randrange(len(words))
