@@ -4,7 +4,8 @@ Alternating star contraction: every node repeatedly hands its neighbours to the
 smallest node it knows, until each component is a star around its smallest
 node.  That takes a logarithmic number of rounds.  Each round is a ``min`` per
 node, combined inside the tasks before it is shuffled, and a join that adaptive
-execution splits where a node has very many neighbours.  Only a count and a
+execution splits where a node has very many neighbours.  It only splits joins of
+tables as they are read, so the minima are written first.  Only a count and a
 checksum of the edges reach the driver.
 """
 
@@ -39,13 +40,13 @@ def _checksum(stars: DataFrame) -> tuple:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the smallest node in its neighbourhood."""
     both = edges.union(edges.select(F.col("root").alias("node"), F.col("node").alias("root")))
-    low = both.groupBy("node").agg(F.min("root").alias("low")).select("node", F.least("node", "low").alias("low"))
+    low = written(both.groupBy("node").agg(F.min("root").alias("low")).select("node", F.least("node", "low").alias("low")), "components")
     return (both.join(low, "node").where("root > node")
             .select(F.col("root").alias("node"), F.col("low").alias("root")).distinct())
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
-    low = edges.groupBy("node").agg(F.min("root").alias("low"))
+    low = written(edges.groupBy("node").agg(F.min("root").alias("low")), "components")
     moved = edges.join(low, "node").where("root > low").select(F.col("root").alias("node"), F.col("low").alias("root"))
     return moved.union(low.select("node", F.col("low").alias("root"))).distinct()

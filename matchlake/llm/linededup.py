@@ -146,8 +146,9 @@ def line_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     firsts = (places.groupBy("h").agg(F.min(F.struct("id", "line_no")).alias("first"))
               .join(links, "h", "left").join(roots, "h", "left").withColumn("root", F.coalesce("root", "h")))
     linked = firsts.where("n_links IS NOT NULL").groupBy("root").agg(F.min("first").alias("class_first"))
-    named = firsts.join(linked, "root", "left").select(
-        "h", F.coalesce("class_first", "first").alias("first"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
+    # Written, so that adaptive execution can split the join below at a line that very many documents share.
+    named = written(firsts.join(linked, "root", "left").select(
+        "h", F.coalesce("class_first", "first").alias("first"), F.coalesce("n_links", F.lit(0)).alias("n_links")), "line-classes")
     return places.join(named, "h").select("id", "line_no", F.col("first.id").alias("first_id"),
                                           F.col("first.line_no").alias("first_line_no"), "n_links")
 

@@ -80,7 +80,8 @@ def near_duplicate_groups(prints: DataFrame, max_bits: int = 3) -> DataFrame:
     named = nodes.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left") \
         .withColumn("root", F.coalesce("root", "fingerprint"))
     smallest = named.groupBy("root").agg(F.min("id").alias("component"))
-    groups = named.join(smallest, "root").select("fingerprint", "component")
+    # Written, so that adaptive execution can split the join below at a fingerprint that very many rows share.
+    groups = written(named.join(smallest, "root").select("fingerprint", "component"), "fingerprint-groups")
     return prints.join(groups, "fingerprint").select("id", "fingerprint", "component")
 
 
@@ -90,8 +91,8 @@ def _links(nodes: DataFrame, max_bits: int) -> DataFrame:
     high = F.shiftrightunsigned("fingerprint", 32)
     halves = [half.bitwiseOR(F.lit(side << 32)) for side, half in enumerate((low, high))]
     keys = nodes.select("fingerprint", F.explode(F.concat(F.array(*halves), *map(_one_bit_deleted, halves))).alias("key"))
-    hot = keys.groupBy("key").count().where(F.col("count") > BLOCK).select(
-        "key", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks"))
+    hot = written(keys.groupBy("key").count().where(F.col("count") > BLOCK).select(
+        "key", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks")), "shared-keys")
     blocks = F.coalesce("blocks", F.lit(1))
     own = F.pmod(F.xxhash64("fingerprint"), blocks).cast("int")
     meetings = (keys.join(hot, "key", "left").withColumn("own", own)
