@@ -96,8 +96,8 @@ def connected_components(spark: SparkSession, memberships: DataFrame) -> DataFra
     """Components of the graph linking members of a common group.
 
     ``memberships`` has ``node`` and ``group`` (e.g. account and match).  Two
-    nodes are linked when they share a group.  Returns (node, component) with
-    the component named by its smallest node id.
+    nodes are linked when they share a group.  Returns (node, component,
+    component_size) with the component named by its smallest node id.
 
     Labels live on groups.  Only nodes that belong to two or more groups can
     join groups, so each round moves labels through those connector
@@ -108,26 +108,29 @@ def connected_components(spark: SparkSession, memberships: DataFrame) -> DataFra
     up whole label trees per round and few rounds are needed even for long
     chains.  Labels only decrease and stay inside their component, so the
     fixed point is the component's smallest group.  No group or component is
-    gathered in one task.
+    gathered in one task: what is aggregated per label is written before it is
+    joined, since adaptive execution only splits a hot key between tables as
+    they are read.
     """
     m = _Steps(spark, "components_edges").save(memberships.select("node", "group").distinct(), 0)
     connectors = m.groupBy("node").agg(F.count(F.lit(1)).alias("_k")).where(F.col("_k") > 1).select("node")
     cm = _Steps(spark, "components_links").save(m.join(connectors, "node"), 0)
-    steps = _Steps(spark, "components")
+    steps, lowered, hooks, hookings = (_Steps(spark, f"components{part}") for part in ("", "_lowered", "_hooks", "_hooked"))
     labels = steps.save(cm.select("group").distinct().select(
         "group", F.col("group").alias("label"), F.lit(True).alias("_moved")), 0)
     for i in count(1):
         cur = labels.select("group", "label")
         per_node = cm.join(cur, "group").groupBy("node").agg(F.min("label").alias("_c"))
         per_group = cm.join(per_node, "node").groupBy("group").agg(F.min("_c").alias("_g"))
-        step = cur.join(per_group, "group", "left").select(
-            "group", "label", F.least("label", F.coalesce("_g", "label")).alias("_lower"))
+        step = lowered.save(cur.join(per_group, "group", "left").select(
+            "group", "label", F.least("label", F.coalesce("_g", "label")).alias("_lower")), i)
         # Hooking: every label also takes the smallest lower label among the
         # groups that carry it, so a minimum climbs a whole label tree per round.
-        hook = step.groupBy("label").agg(F.min("_lower").alias("_h"))
+        hook = hooks.save(step.groupBy("label").agg(F.min("_lower").alias("_h")), i)
         hooked = step.join(hook, "label", "left").select("group", F.least("_lower", "_h").alias("label"))
-        hooked = hooked.join(hook.withColumnRenamed("label", "group").withColumnRenamed("_h", "_rh"), "group",
-                             "left").select("group", F.least("label", F.coalesce("_rh", "label")).alias("label"))
+        hooked = hookings.save(hooked.join(
+            hook.withColumnRenamed("label", "group").withColumnRenamed("_h", "_rh"), "group", "left").select(
+            "group", F.least("label", F.coalesce("_rh", "label")).alias("label")), i)
         parent = hooked.select(F.col("group").alias("label"), F.col("label").alias("_pl"))
         jumped = hooked.join(parent, "label", "left").select(
             "group", F.least("label", F.coalesce("_pl", "label")).alias("label"))
@@ -138,9 +141,10 @@ def connected_components(spark: SparkSession, memberships: DataFrame) -> DataFra
             break
     group_label = m.join(labels.select("group", "label"), "group", "left").select(
         "node", F.coalesce("label", "group").alias("_gl"))
-    node_label = group_label.groupBy("node").agg(F.min("_gl").alias("_gl"))
-    smallest = node_label.groupBy("_gl").agg(F.min("node").alias("component"))
-    return node_label.join(smallest, "_gl").select("node", "component")
+    node_label = _Steps(spark, "components_nodes").save(group_label.groupBy("node").agg(F.min("_gl").alias("_gl")), 0)
+    smallest = _Steps(spark, "components_smallest").save(node_label.groupBy("_gl").agg(
+        F.min("node").alias("component"), F.count(F.lit(1)).alias("component_size")), 0)
+    return node_label.join(smallest, "_gl").select("node", "component", "component_size")
 
 
 def dense_ids(spark: SparkSession, keys: DataFrame, key: str, out: str, buckets: int | None = None) -> DataFrame:
