@@ -144,14 +144,16 @@ class LeakFinder:
         place = np.searchsorted(self.known, hashes[shared]).clip(max=len(self.known) - 1)
         shared = shared[self.known[place] == hashes[shared]]
         reach = max(self.lengths) - 1
-        while len(shared):
-            far = np.flatnonzero((np.diff(shared) > 2 * reach) | (shared[1:] - shared[0] >= STRETCH))
-            here = shared[:far[0] + 1] if len(far) else shared
+        rest = shared
+        while len(rest):
+            far = np.flatnonzero((np.diff(rest) > 2 * reach) | (rest[1:] - rest[0] >= STRETCH))
+            here = rest[:far[0] + 1] if len(far) else rest
             start, stop = max(0, int(here[0]) - reach), int(here[-1]) + reach + 1
             mark = np.zeros(len(hashes[start:stop]), bool)
-            mark[here - start] = True
+            # Those of the neighbouring stretches too: a window may reach across the cut.
+            mark[shared[slice(*np.searchsorted(shared, (start, stop)))] - start] = True
             yield start, hashes[start:stop], weights[start:stop], mark
-            shared = shared[len(here):]
+            rest = rest[len(here):]
 
     def _search(self, pieces: list[tuple], best: list[dict[int, tuple]]) -> None:
         """Slide windows of every item length over the pieces and keep the best place of each item."""

@@ -181,6 +181,14 @@ def test_every_edited_leak_above_the_threshold_is_found():
     assert similar > 200
 
 
+def test_leaks_are_found_across_the_cuts_of_a_long_text(monkeypatch):
+    """A text made of benchmark items only is searched in pieces, whose ends fall inside items."""
+    monkeypatch.setattr(decontaminate, "STRETCH", 500)
+    items = [(i, prose(400 + i, 20 + i)) for i in range(60)]
+    found, = decontaminate.LeakFinder(items, 0.8).find([" ".join(text for _, text in items)])
+    assert [(f["item_id"], f["similarity"]) for f in found] == [(i, 1.0) for i in range(60)]
+
+
 def test_apportionment_is_sainte_lague(spark):
     votes = [53000, 24000, 23000, 0, 12, 7000.5]
     for seats in (0, 1, 7, 100, 4321):
