@@ -64,10 +64,10 @@ def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every line of every document with its class of equal and nearly equal lines.
 
     ``removed`` marks all lines of a class but its first, which is at
-    (first_doc_id, first_line_no); ``n_links`` counts the different lines one
-    edit away.
+    (first_doc_id, first_line_no); ``n_links`` counts the different lines at
+    most one edit per 20 characters away.
     """
-    classes = linededup.line_classes(_table(spark, tables_dir, "documents"), max_edits=1)
+    classes = linededup.line_classes(_table(spark, tables_dir, "documents"))
     return classes.select(
         F.col("id").alias("doc_id"), "line_no", F.col("first_id").alias("first_doc_id"), "first_line_no", "n_links",
         (~(F.col("id").eqNullSafe(F.col("first_id")) & (F.col("line_no") == F.col("first_line_no")))).alias("removed"))

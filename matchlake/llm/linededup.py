@@ -1,12 +1,13 @@
-"""Near-duplicate lines across documents, by a segment-partition edit join.
+"""Near-duplicate lines across documents, by an edit join on shared segments.
 
-If two lines differ in at most k edits and one of them is cut into k + 1
-segments, at least one segment appears unchanged in the other line, and only a
-few positions are possible for it.  Every line is therefore indexed by its own
-segments and probes with the substrings that could be a segment of an equally
-long or slightly shorter line; segment number and line length are part of the
-key.  Pairs that meet are verified with a bit-parallel edit distance that keeps
-only the 2k + 1 diagonals around the main one, in one machine word.
+One edit is allowed for every twenty characters of the shorter line.  An edit
+changes at most one of several segments of a line that do not overlap, so of m
+segments at least m - k appear unchanged in every line at most k edits away.
+Segments start at a space, and every line probes with the text after each of its
+spaces.  A line with too few such segments (a short one, or one without spaces)
+is cut into segments that start anywhere; lines of that kind probe with the text
+at every character too.  Pairs that share enough segments are verified with an
+edit distance that stops at the allowed number.
 
 Equal lines are one node from the start, so a line repeated in very many
 documents is indexed once.  Everything is built-in column functions.
@@ -14,8 +15,6 @@ documents is indexed once.  Everything is built-in column functions.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,8 +24,10 @@ from matchlake.llm.scratch import written
 
 # One edit is allowed for so many characters of a line; shorter lines match only when equal.
 CHARS_PER_EDIT = 20
-# Letters whose numbers are compared before two lines are fetched: an edit changes two of them by one at most.
-LETTERS = "etanri"
+# Segments from a space on, and from anywhere; two of the latter fit into the characters of one edit.
+AFTER_SPACE, ANYWHERE = "(?s: .{12})", "(?s:.{10})"
+# Lines are compared within classes of length, each this much (as a logarithm) longer than the one before.
+LENGTH_CLASS = 0.2
 
 
 def lines_of(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -35,106 +36,69 @@ def lines_of(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return split.select("id", "line_no", F.btrim(F.lower("raw"), F.lit(" \t\x0b\f\r")).alias("line")).where("line != ''")
 
 
-def _segment(n: Column, i: int, parts: int) -> tuple[Column, Column]:
-    """(start, length) of segment ``i`` of a line of ``n`` characters; the last segments take the remainder."""
-    short = parts - n % parts
-    base = F.floor(n / parts)
-    return (base * i + F.greatest(F.lit(0), F.lit(i) - short)).cast("int"), (base + (short <= i).cast("int")).cast("int")
-
-
-def segment_keys(line: Column, n: Column, max_edits: int) -> list[Column]:
-    """Keys of a line: first its own segments, then the other substrings with which it probes."""
-    own, probes = [], []
-    for shorter in range(max_edits + 1):
-        for i in range(max_edits + 1):
-            start, length = _segment(n - shorter, i, max_edits + 1)
-            after = max_edits - i
-            for shift in range(max(-i, shorter - after), min(i, shorter + after) + 1):
-                key = F.xxhash64(F.lit(i), n - shorter, F.substring(line, start + shift + 1, length))
-                (own if shorter == shift == 0 else probes).append(key)
-    return own + probes
-
-
-def _letter_counts(line: Column) -> Column:
-    """Numbers of the LETTERS in a line, one in each byte of a long."""
-    counts = [(F.length(line) - F.length(F.replace(line, F.lit(c)))).bitwiseAND(255).cast("long") for c in LETTERS]
-    return reduce(lambda a, b: a.bitwiseOR(b), (F.shiftleft(c, 8 * i) for i, c in enumerate(counts)))
+def allowed_edits(n: Column, max_edits: int | None = None) -> Column:
+    """Edits allowed in a line of ``n`` characters, never more than ``max_edits``."""
+    edits = F.floor(n / CHARS_PER_EDIT).cast("int")
+    return edits if max_edits is None else F.least(edits, F.lit(max_edits))
 
 
-def _letters_apart(a: Column, b: Column) -> Column:
-    """Sum of the differences between two letter counts; never more than their true sum."""
-    apart = [F.abs(F.shiftright(a, 8 * i).bitwiseAND(255) - F.shiftright(b, 8 * i).bitwiseAND(255)) for i in range(len(LETTERS))]
-    return reduce(lambda x, y: x + y, (F.least(d, 256 - d) for d in apart))
+def within_edits(a: Column, b: Column, max_edits: Column | int) -> Column:
+    """Whether two lines are at most ``max_edits`` edits apart."""
+    limit = max_edits if isinstance(max_edits, Column) else F.lit(max_edits)
+    return F.call_function("levenshtein", a, b, limit) >= 0
 
 
-def within_edits(longer: Column, shorter: Column, max_edits: int) -> Column:
-    """Whether two lines are at most ``max_edits`` edits apart; ``longer`` must not be the shorter one.
+def _with_segments(lines: DataFrame, max_edits: int | None) -> DataFrame:
+    """(h, n, segments, needed, probes) of lines (h, n, line).
 
-    The vertical differences of the diagonals around the main one are bits of
-    one word, which each character of ``shorter`` updates as a whole.
+    ``needed`` of the ``segments`` are among the ``probes`` of every similar line.
     """
-    k = max_edits
-    full, top = (1 << (2 * k + 1)) - 1, 1 << (2 * k)
-    word = lambda value: F.lit(value).cast("long")
-    inverse = lambda x: x.bitwiseXOR(word(full))
-
-    def step(a: Column, b: Column, state: Column, i: Column) -> Column:
-        diagonal_steps = F.size(a) - k
-        vp, vn = state["vp"], state["vn"]
-        equal = reduce(lambda x, y: x + y, (
-            F.when(F.get(a, F.when(i + j >= k, i + j - k)) == F.get(b, i), word(1 << j)).otherwise(word(0)) for j in range(2 * k + 1)))
-
-        def after_match(match: Column) -> Column:
-            carried = (match.bitwiseAND(vp) + vp).bitwiseAND(word(full)).bitwiseXOR(vp)
-            return let(carried.bitwiseOR(match).bitwiseOR(vn), after_diagonal)
-
-        def after_diagonal(d: Column) -> Column:
-            plus, minus = vn.bitwiseOR(inverse(d.bitwiseOR(vp))), d.bitwiseAND(vp)
-            moved = F.shiftright(d, 1)
-            at = F.call_function("shiftright", word(top >> 1), (i - diagonal_steps).cast("int"))
-            change = F.when(i < diagonal_steps, (d.bitwiseAND(word(top)) == 0).cast("int")).otherwise(
-                (plus.bitwiseAND(at) != 0).cast("int") - (minus.bitwiseAND(at) != 0).cast("int"))
-            return F.struct(minus.bitwiseOR(inverse(moved.bitwiseOR(plus))).alias("vp"), moved.bitwiseAND(plus).alias("vn"),
-                            (state["edits"] + change).alias("edits"))
-
-        return let(equal, after_match)
-
-    start = F.struct(word(full & ~((1 << k) - 1)).alias("vp"), word(0).alias("vn"), F.lit(k).alias("edits"))
-    edits = let(F.split(longer, ""), lambda a: let(F.split(shorter, ""), lambda b: F.aggregate(
-        F.sequence(F.lit(0), F.size(b) - 1), start, lambda state, i: step(a, b, state, i))["edits"]))
-    return (F.length(longer) - F.length(shorter) <= k) & (edits <= k)
-
-
-def similar_lines(lines: DataFrame, max_edits: int) -> DataFrame:
-    """(a, b): hashes of each two different lines at most ``max_edits`` edits apart, once per pair."""
-    n, line = F.length("line"), F.col("line")
-    long_enough = lines.where(n >= CHARS_PER_EDIT * max_edits)
-    keyed = long_enough.select(F.xxhash64("line").alias("h"), n.alias("n"), _letter_counts(line).alias("letters"),
-                               F.array(*segment_keys(line, n, max_edits)).alias("keys"))
-    distinct = keyed.groupBy("h").agg(*(F.first(c).alias(c) for c in ("n", "letters", "keys")))
-    index = distinct.select(F.explode(F.slice("keys", 1, max_edits + 1)).alias("key"),
-                            *(F.col(c).alias(f"{c}_b") for c in ("h", "n", "letters")))
-    probe = distinct.select(F.explode("keys").alias("key"), "h", "n", "letters")
-    met = probe.join(index, "key").where(
-        ((F.col("n") > F.col("n_b")) | ((F.col("n") == F.col("n_b")) & (F.col("h") > F.col("h_b"))))
-        & (_letters_apart(F.col("letters"), F.col("letters_b")) <= 2 * max_edits))
-    pairs = written(met.select(F.col("h").alias("a"), F.col("h_b").alias("b")).distinct(), "line-pairs")
+    found = lambda pattern: F.regexp_extract_all(F.concat(F.lit(" "), "line"), F.lit(pattern), F.lit(1))
+    edits, after_space = allowed_edits(F.col("n"), max_edits), F.col("after_space")
+    few = F.size(after_space) <= edits
+    return lines.withColumn("after_space", found(f"({AFTER_SPACE})")).select(
+        "h", "n", F.when(few, found(f"({ANYWHERE})")).otherwise(after_space).alias("segments"),
+        F.array_distinct(F.when(few, F.concat(found(f"(?=({AFTER_SPACE}))"), found(f"(?=({ANYWHERE}))")))
+                         .otherwise(found(f"(?=({AFTER_SPACE}))"))).alias("probes"),
+    ).withColumn("needed", F.size("segments") - edits)
+
+
+def _length_class(n: Column) -> Column:
+    return F.floor(F.log(n) / LENGTH_CLASS).cast("int")
+
+
+def similar_lines(lines: DataFrame, max_edits: int | None = None) -> DataFrame:
+    """(a, b): hashes of each two different lines within the edits allowed for the shorter one, once per pair."""
+    n = F.col("n")
+    distinct = written(lines.where(F.length("line") >= CHARS_PER_EDIT).select("line").distinct().select(
+        F.xxhash64("line").alias("h"), F.length("line").alias("n"), "line"), "distinct-lines")
+    cut = _with_segments(distinct, max_edits)
+    # A similar line is at most a twentieth longer or shorter; the margin covers rounding.
+    reach = 1.001 + 1 / CHARS_PER_EDIT
+    index = (cut.select(F.col("h").alias("h_b"), "needed", "n", F.explode("segments").alias("segment"))
+             .withColumn("class", F.explode(F.sequence(_length_class(n / reach), _length_class(n * reach))))
+             .select(F.xxhash64("segment", "class").alias("key"), "h_b", "needed"))
+    probe = (cut.select("h", _length_class(n).alias("class"), F.explode("probes").alias("segment"))
+             .select(F.xxhash64("segment", "class").alias("key"), "h"))
+    met = probe.join(index, "key").where("h != h_b").groupBy("h", "h_b", "needed").count().where("count >= needed")
+    pairs = written(met.select(F.least("h", "h_b").alias("a"), F.greatest("h", "h_b").alias("b")).distinct(), "line-pairs")
     wanted = written(pairs.select(F.explode(F.array("a", "b")).alias("h")).distinct(), "lines-to-verify")
-    texts = written(lines.withColumn("h", F.xxhash64("line")).join(wanted, "h", "left_semi").groupBy("h").agg(
-        F.first("line").alias("line")), "line-texts")
-    longer, shorter = (texts.select(F.col("h").alias(c), F.col("line").alias(f"line_{c}")) for c in "ab")
-    return written(pairs.join(longer, "a").join(shorter, "b")
-                   .where(within_edits(F.col("line_a"), F.col("line_b"), max_edits)).select("a", "b"), "similar-lines")
+    texts = written(distinct.join(wanted, "h", "left_semi"), "line-texts")
+    one, other = (texts.select(F.col("h").alias(c), F.col("n").alias(f"n_{c}"), F.col("line").alias(f"line_{c}")) for c in "ab")
+    allowed = allowed_edits(F.least("n_a", "n_b"), max_edits)
+    return written(pairs.join(one, "a").join(other, "b")
+                   .where(within_edits(F.col("line_a"), F.col("line_b"), allowed)).select("a", "b"), "similar-lines")
 
 
-def line_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_edits: int = 1) -> DataFrame:
+def line_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_edits: int | None = None) -> DataFrame:
     """Class of every line: (id, line_no, first_id, first_line_no, n_links).
 
-    Lines that are equal, or linked by steps of at most ``max_edits`` edits,
-    form a class; it is named by its first line, by document id and then line
-    number (from 0).  ``n_links`` is the number of different lines within
-    ``max_edits`` edits.  Case and outer white space do not count.  Lines of
-    fewer than 20 characters for each edit are only compared for equality.
+    Lines that are equal, or linked by steps of few edits, form a class; it is
+    named by its first line, by document id and then line number (from 0).  A
+    step has at most one edit for every 20 characters of the shorter line, and
+    at most ``max_edits`` if given; ``n_links`` is the number of different lines
+    one step away.  Case and outer white space do not count.  Lines of fewer than
+    20 characters are only compared for equality.
     Blank lines, NULL and empty texts have no class.  Rows that share an id
     count as one document, and rows with a NULL id come first.
     """
@@ -153,7 +117,7 @@ def line_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                                           F.col("first.line_no").alias("first_line_no"), "n_links")
 
 
-def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_edits: int = 1) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_edits: int | None = None) -> DataFrame:
     """``docs`` with only the first line of each class left in the texts.
 
     Every row stays, with all its columns; a text can become empty.  Rows with a

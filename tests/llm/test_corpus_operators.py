@@ -121,6 +121,29 @@ def test_similar_lines_finds_every_pair(spark, edits):
     assert want and {frozenset(r) for r in linededup.similar_lines(df, edits).collect()} == want
 
 
+def test_allowed_edits_grow_with_the_line(spark):
+    rng = random.Random(11)
+    lines = [prose(500 + i, 2 + i) for i in range(50)] + [prose(600 + i, 3 + i).replace(" ", "") for i in range(20)]
+    for line in list(lines):
+        for share in (0.5, 0.9, 1.2):
+            chars = list(line)
+            for _ in range(round(share * len(line) / linededup.CHARS_PER_EDIT)):
+                at = rng.randrange(len(chars))
+                chars[at:at + 1] = rng.choice(["", "é", chars[at] + " "])
+            lines.append("".join(chars))
+    df = spark.createDataFrame([(x,) for x in set(lines)], "line string")
+    allowed = F.floor(F.least(F.length("a.line"), F.length("b.line")) / linededup.CHARS_PER_EDIT)
+    close = df.alias("a").join(df.alias("b"), (F.col("a.line") < F.col("b.line")) & (F.levenshtein("a.line", "b.line") <= allowed))
+    want = {frozenset(r) for r in close.select(F.xxhash64("a.line"), F.xxhash64("b.line")).collect()}
+    assert len(want) > 100 and {frozenset(r) for r in linededup.similar_lines(df).collect()} == want
+
+
+def test_line_with_one_word_changed_is_removed(spark):
+    line = "The old bridge over the river stays closed to all traffic until the evening, as the town council said in a short notice."
+    docs = spark.createDataFrame([(1, line), (2, line.replace("evening", "weekend"))], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in linededup.without_repeated_lines(docs).collect()} == {1: line, 2: ""}
+
+
 def test_repeated_lines_are_removed_once(spark, odd):
     notice = "Read our other stories about the river every week."
     docs = spark.createDataFrame([(2, f"{notice}\nNew text."), (1, f"Own text.\n{notice}\n\nEnd"), (3, notice.replace("week", "weeks")), (4, None)],
