@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from matchlake.llm.components import connected_components
 from matchlake.llm.expressions import let
-from matchlake.llm.scratch import written
+from matchlake.llm.scratch import ROW_KEY, with_row_key, written
 
 # One edit is allowed for so many characters of a line; shorter lines match only when equal.
 CHARS_PER_EDIT = 20
@@ -120,13 +120,16 @@ def line_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_edits: int | None = None) -> DataFrame:
     """``docs`` with only the first line of each class left in the texts.
 
-    Every row stays, with all its columns; a text can become empty.  Rows with a
-    NULL id keep all their lines.
+    Every row stays, with all its columns; a text can become empty.  Ids decide
+    which line is the first, but need not be unique: rows are told apart by a key
+    of their own.
     """
-    classes = line_classes(docs, id_col, text_col, max_edits)
-    is_first = F.col("id").eqNullSafe(F.col("first_id")) & (F.col("line_no") == F.col("first_line_no"))
-    removed = classes.where(~is_first).groupBy(F.col("id").alias("_removed_id")).agg(F.collect_set("line_no").alias("_removed"))
+    rows = with_row_key(docs)
+    place = F.struct(F.col(id_col).alias("id"), F.col(ROW_KEY).alias("row"))
+    classes = line_classes(rows.select(place.alias("place"), text_col), "place", text_col, max_edits)
+    is_first = (F.col("id.row") == F.col("first_id.row")) & (F.col("line_no") == F.col("first_line_no"))
+    removed = classes.where(~is_first).groupBy(F.col("id.row").alias(ROW_KEY)).agg(F.collect_set("line_no").alias("_removed"))
     text = F.when(F.col("_removed").isNull(), F.col(text_col)).otherwise(let(
         F.split(F.col(text_col).cast("string"), "\n"), lambda lines: F.array_join(F.transform(
             F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_removed")), lambda i: F.get(lines, i)), "\n")))
-    return docs.join(removed, F.col(id_col) == F.col("_removed_id"), "left").withColumn(text_col, text).select(*docs.columns)
+    return rows.join(removed, ROW_KEY, "left").withColumn(text_col, text).select(*docs.columns)

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from matchlake.session import run_dir
 
+ROW_KEY = "_row_key"
+
 
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder below ``spark.checkpoint.dir`` and read it back.
@@ -16,3 +19,8 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = run_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def with_row_key(df: DataFrame) -> DataFrame:
+    """``df`` with a different number in ROW_KEY for every row; written, so that each reading sees the same numbers."""
+    return written(df.withColumn(ROW_KEY, F.monotonically_increasing_id()), "keyed-rows")

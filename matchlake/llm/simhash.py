@@ -21,11 +21,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.llm.components import connected_components
-from matchlake.llm.scratch import written
+from matchlake.llm.scratch import ROW_KEY, with_row_key, written
 
 SEED = 42
 # Fingerprints of one index key that one task compares with each other at a time.
@@ -173,13 +173,13 @@ def _merge(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3,
                   max_bits: int = 3) -> DataFrame:
-    """``docs`` with only the document of the smallest id of each near-duplicate group.
+    """``docs`` with only one row of each near-duplicate group: that of the smallest id.
 
-    Rows that share an id (or have none) count as one document, of which the row
-    with the smallest text stays.
+    Ids need not be unique: rows are told apart by a key of their own.  A row
+    without an id stays only if no row of its group has one.
     """
-    groups = near_duplicate_groups(written(fingerprints(docs, id_col, text_col, shingle_words), "fingerprints"), max_bits)
-    kept = written(groups.where(F.col("id").eqNullSafe(F.col("component"))).select(F.col("id").alias("_kept")).distinct(), "kept-ids")
-    same_id = Window.partitionBy(id_col).orderBy(text_col)
-    return (docs.join(kept, F.col(id_col).eqNullSafe(F.col("_kept")), "left_semi")
-            .withColumn("_copy", F.row_number().over(same_id)).where("_copy = 1").select(*docs.columns))
+    rows = with_row_key(docs)
+    place = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), F.col(ROW_KEY).alias("row"))
+    prints = written(fingerprints(rows.select(place.alias("place"), text_col), "place", text_col, shingle_words), "fingerprints")
+    kept = written(near_duplicate_groups(prints, max_bits).where("id.row = component.row").select(F.col("id.row").alias(ROW_KEY)), "kept-rows")
+    return rows.join(kept, ROW_KEY, "left_semi").select(*docs.columns)

@@ -89,6 +89,16 @@ def test_one_document_per_group_stays(odd):
     assert sorted((r.doc_id for r in kept.collect()), key=str) == [1, 2, 5, 7]  + [None]
 
 
+def test_rows_without_an_id_of_their_own_are_told_apart(spark):
+    notice = "Read our other stories about the river every week."
+    rows = [(None, prose(31, 40)), (None, prose(32, 40)), (5, prose(33, 40)), (5, prose(34, 40)), (5, prose(31, 40)), (None, prose(35, 40))]
+    kept = simhash.one_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted(rows[1:], key=str)
+    rows = [(1, notice), (5, f"{notice}\nOne."), (5, "Two.\nThree."), (None, "Four."), (None, "Five.\nFour.")]
+    left = linededup.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    assert sorted(map(tuple, left), key=str) == sorted([(1, notice), (5, "One."), (5, "Two.\nThree."), (None, "Four."), (None, "Five.")], key=str)
+
+
 @pytest.mark.parametrize("edits", [1, 2, 3])
 def test_edit_distance_matches_levenshtein(spark, edits):
     rng = random.Random(edits)
