@@ -74,12 +74,13 @@ def similar_lines(lines: DataFrame, max_edits: int | None = None) -> DataFrame:
         F.xxhash64("line").alias("h"), F.length("line").alias("n"), "line"), "distinct-lines")
     cut = _with_segments(distinct, max_edits)
     # A similar line is at most a twentieth longer or shorter; the margin covers rounding.
+    # Keys of 32 bits keep the shuffle small; the few pairs that meet by chance are sorted out by the edit distance.
     reach = 1.001 + 1 / CHARS_PER_EDIT
     index = (cut.select(F.col("h").alias("h_b"), "needed", "n", F.explode("segments").alias("segment"))
              .withColumn("class", F.explode(F.sequence(_length_class(n / reach), _length_class(n * reach))))
-             .select(F.xxhash64("segment", "class").alias("key"), "h_b", "needed"))
+             .select(F.hash("segment", "class").alias("key"), "h_b", "needed"))
     probe = (cut.select("h", _length_class(n).alias("class"), F.explode("probes").alias("segment"))
-             .select(F.xxhash64("segment", "class").alias("key"), "h"))
+             .select(F.hash("segment", "class").alias("key"), "h"))
     met = probe.join(index, "key").where("h != h_b").groupBy("h", "h_b", "needed").count().where("count >= needed")
     pairs = written(met.select(F.least("h", "h_b").alias("a"), F.greatest("h", "h_b").alias("b")).distinct(), "line-pairs")
     wanted = written(pairs.select(F.explode(F.array("a", "b")).alias("h")).distinct(), "lines-to-verify")
