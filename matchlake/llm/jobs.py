@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlake.llm import (decontaminate, language, linededup, maintext, mixing, quality, simhash, tokencount, toxicity,
-                           urlrules)
+from matchlake.llm import (centroids, decontaminate, language, linededup, maintext, mixing, quality, simhash, tokencount,
+                           toxicity, turntrie, urlrules)
 from matchlake.llm.scratch import written
 from matchlake.session import prepare, table_path
 
@@ -129,3 +130,33 @@ def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = _table(spark, tables_dir, "pages")
     text = maintext.main_text(F.col("html"), maintext.train(pages))
     return pages.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cluster of every 64-component embedding after ten rounds of k-means with eight centroids.
+
+    ``distance`` is the squared distance to the centroid in units of 1/1024;
+    ``cluster_inertia`` and ``inertia`` are its sums over the cluster and over
+    all vectors; ``centroid_sha256`` tells whether two runs ended alike.
+    """
+    vectors = written(centroids.integer_vectors(_table(spark, tables_dir, "embeddings"), "vec_id", "embedding", dims=64), "vectors")
+    final = centroids.fit(vectors, centroids.seeded_start(vectors, k=8, seed=3), rounds=10)
+    nearest = written(vectors.select(F.col("id").alias("vec_id"), centroids.nearest_centroid(F.col("vector"), final).alias("c"))
+                      .select("vec_id", "c.*"), "clusters")
+    inertia = {r.cluster: r.inertia for r in nearest.groupBy("cluster").agg(F.sum("distance").alias("inertia")).collect()}
+    figures = spark.createDataFrame(
+        [(c, inertia.get(c, 0), sum(inertia.values()), hashlib.sha256(",".join(map(str, row)).encode()).hexdigest())
+         for c, row in enumerate(final.tolist())],
+        "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return nearest.join(F.broadcast(figures), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def conversation_prefixes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trie of all beginnings that conversations share, to plan prefix caching and to split training sets by branch.
+
+    The landed conversations are first made into branches: up to three turns of
+    each come from the first one of its family of twenty.
+    """
+    turns = turntrie.numbered_turns(_table(spark, tables_dir, "conversations"), "conv_id", "turn", "role", "text")
+    return turntrie.prefix_trie(turntrie.rebranched(turns, family=20, longest=3))
