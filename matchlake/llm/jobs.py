@@ -8,8 +8,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlake.llm import (centroids, decontaminate, language, linededup, maintext, mixing, quality, simhash, tokencount,
-                           toxicity, turntrie, urlrules)
+from matchlake.llm import (centroids, decontaminate, language, linededup, maintext, mixing, quality, setjoin, simhash,
+                           tokencount, toxicity, turntrie, urlrules)
 from matchlake.llm.scratch import written
 from matchlake.session import prepare, table_path
 
@@ -160,3 +160,12 @@ def conversation_prefixes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     turns = turntrie.numbered_turns(_table(spark, tables_dir, "conversations"), "conv_id", "turn", "role", "text")
     return turntrie.prefix_trie(turntrie.rebranched(turns, family=20, longest=3))
+
+
+def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size of every document's set of 4-word shingles, and the group of documents it is linked to.
+
+    Two documents are linked when 85 % of all their shingles are in both.
+    """
+    return setjoin.similar_documents(_table(spark, tables_dir, "documents"), shingle_words=4, percent=85).select(
+        F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"))

@@ -136,7 +136,8 @@ def _nodes(blocks: DataFrame) -> DataFrame:
     block = ["block", "start_a", "start_b"]
     distinct = written(blocks.groupBy(*block, "end_a", "end_b").agg(
         F.first("turns").alias("turns"), F.count("*").alias("n_convs"), F.min("conv").alias("owner")), "distinct-blocks")
-    forks = distinct.groupBy(*block).agg(F.count("*").alias("next")).where("next > 1").select(*block, F.lit(True).alias("fork"))
+    # Written, so that adaptive execution can split the join below where very many blocks follow one beginning.
+    forks = written(distinct.groupBy(*block).agg(F.count("*").alias("next")).where("next > 1").select(*block, F.lit(True).alias("fork")), "forks")
     marked = written(distinct.join(forks, block, "left"), "marked-blocks")
     alone = _single_turns(marked.where("fork is null"), "n_convs", "owner")
     split = _single_turns(marked.where("fork"), "n_convs", "owner").groupBy(*NODE, *PARENT, "depth", "words").agg(
