@@ -4,20 +4,21 @@ Comparing every document with every other is out of the question, and joining
 them on common shingles brings together all that quote the same passage.  Here
 similar documents are first put into groups, and for every token (the hash of a
 shingle) the groups that hold it are stored.  A document can only be similar to a
-member of a group if the group as a whole holds most of its tokens.  Only groups
+member of a group if the group as a whole holds enough of its tokens.  Only groups
 that pass this bound are opened, and their members compared exactly.
 
 * **Copies**: documents with equal sets are one set from here on.
-* **Groups**: a set joins the first set that it shares most of its least hashes
-  with, if the two are similar enough.  So all members of a group are linked.
-* **Bound**: tokens are in the order of their hashes.  If two sets are similar, a
-  known number of their first tokens is common to both.  So only the first tokens
-  go into the matrix.  Tokens that one group alone holds can't link it to another,
-  which rules out most documents at once, also nearly all of a group of very many copies.
+* **Sketch**: the matrix holds the ``SKETCH`` least tokens of every set, which is
+  all of a short text.  Two sets with 80 % of their tokens in common also have
+  ``AGREED`` of these in common, but for one pair in 10^11.
+* **Candidates**: a set that shares fewer with all others together is done.  That
+  rules out most documents before any text is compared.
+* **Groups**: a candidate joins the first set that half of its sketch agrees
+  with, if the two are similar.  So all members of a group are linked.
+* **Bound**: tokens that one group alone holds can't link it to another.  That
+  leaves little of a group of very many copies.
 * **Rare tokens first**: a document looks up only as many of its tokens, the
   rarest, as it needs to find every group that can pass.
-
-The result is exact up to collisions of 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -35,7 +36,8 @@ from matchlake.llm.scratch import written
 
 # Hashes of words that a task remembers.
 WORDS_HELD = 1 << 20
-TOKENS = "struct<n_shingles: bigint, set_a: bigint, set_b: bigint, tokens: array<bigint>, least: array<bigint>>"
+SKETCH = 32
+AGREED = 8
 
 
 class _WordHashes(dict):
@@ -70,113 +72,127 @@ def shingle_hashes(text: str | None, shingle_words: int, word_hashes: dict) -> n
     return np.unique(mixed ^ (mixed >> np.uint64(29)))
 
 
-def _lists(arrays: list[np.ndarray]) -> pa.Array:
-    ends = np.cumsum([0, *map(len, arrays)])
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*arrays, np.zeros(0, np.uint64)]).view(np.int64)))
-
-
-def shingle_sets(text: Column, shingle_words: int) -> Column:
-    """Struct of a text's set size, two hashes of the whole set, its tokens in order, and the least token of each eighth of all hashes."""
+def shingle_sketches(text: Column, shingle_words: int) -> Column:
+    """Struct of the size of a text's shingle set, two hashes of the whole set, and its least tokens."""
 
-    @F.arrow_udf(TOKENS)
-    def sets(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    @F.arrow_udf("n_shingles long, set_a long, set_b long, sketch array<long>")
+    def sketches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         word_hashes = _WordHashes()
-        eighths = np.arange(8, dtype=np.uint64) << np.uint64(61)
         for batch in batches:
             tokens = [shingle_hashes(t, shingle_words, word_hashes) for t in batch.to_pylist()]
-            least = [t[np.unique(np.searchsorted(t, eighths[eighths <= t[-1]]))] if len(t) else t for t in tokens]
             whole = [np.array([xxhash.xxh64_intdigest(t.tobytes(), seed) for t in tokens], np.uint64).view(np.int64) for seed in (0, 1)]
-            yield pa.StructArray.from_arrays(
-                [pa.array([len(t) for t in tokens], pa.int64()), pa.array(whole[0]), pa.array(whole[1]), _lists(tokens), _lists(least)],
-                ["n_shingles", "set_a", "set_b", "tokens", "least"])
-
-    return sets(text.cast("string"))
-
-
-class _Bounds:
-    """What two sets must have in common if ``percent`` of their union is in both."""
-
-    def __init__(self, percent: int):
-        self.percent = percent
-
-    def partner(self, n: Column) -> Column:
-        """The least size of a set similar to one of size ``n``."""
-        return F.ceil(n * self.percent / 100)
-
-    @staticmethod
-    def _agreed(n: Column) -> Column:
-        return F.greatest(F.lit(1), F.floor(n / 8))
-
-    def first(self, n: Column) -> Column:
-        """How many of the first tokens of a set of size ``n`` go into the matrix."""
-        return self._agreed(n) + F.floor(n * (100 - self.percent) / 100)
-
-    def common(self, n: Column) -> Column:
-        """How many of these tokens every similar set has among its own."""
-        return self._agreed(self.partner(n))
-
-    def similar(self, a: Column, b: Column) -> Column:
-        """Whether two token arrays are similar enough."""
-        both = F.size(F.array_intersect(a, b))
-        return both * 100 >= (F.size(a) + F.size(b) - both) * self.percent
-
-
-def _verified(pairs: DataFrame, sets: DataFrame, bounds: _Bounds) -> DataFrame:
-    """The pairs (a, b) of sets that are similar."""
-    tokens = sets.select("set", "tokens")
-    return (pairs.join(tokens.select(F.col("set").alias("b"), F.col("tokens").alias("tokens_b")), "b")
-            .join(tokens.select(F.col("set").alias("a"), F.col("tokens").alias("tokens_a")), "a")
-            .where(bounds.similar(F.col("tokens_a"), F.col("tokens_b"))).select("a", "b"))
-
-
-def _first_links(sets: DataFrame, bounds: _Bounds) -> DataFrame:
-    """Each set (a) with the first one (b) that shares at least half of its least hashes, if they are similar."""
-    keys = sets.select("set", "n", "least", F.explode("least").alias("key"))
-    firsts = written(keys.groupBy("key").agg(F.min(F.struct("set", "n", "least")).alias("first")), "first-sets")
-    near = ((F.col("first.set") < F.col("set")) & (F.col("first.n") >= bounds.partner(F.col("n"))) & (F.col("n") >= bounds.partner(F.col("first.n")))
-            & (F.size(F.array_intersect("least", "first.least")) * 2 >= F.size("least")))
-    return _verified(keys.join(firsts, "key").where(near).groupBy(F.col("set").alias("a")).agg(F.min("first.set").alias("b")), sets, bounds)
-
-
-def _links_between(sets: DataFrame, bounds: _Bounds) -> DataFrame:
-    """All links (a, b) between sets (set, n, tokens, group) of different groups."""
-    first = sets.select("set", "group", "n", F.explode(F.slice("tokens", F.lit(1), bounds.first(F.col("n")).cast("int"))).alias("token"))
-    shared = written(first.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("token"), "shared-tokens")
-    first = written(first.join(shared, "token"), "tokens-of-groups")
-    matrix = written(first.select("token", "group").distinct(), "token-group-matrix")
-    spread = written(matrix.groupBy("token").agg(F.count("*").alias("groups")), "token-spread")
-    queries = written(first.join(spread, "token").groupBy("set", "group", "n").agg(F.sort_array(F.collect_list(F.struct("groups", "token"))).alias("held"))
-                      .withColumn("common", bounds.common(F.col("n"))).where(F.size("held") >= F.col("common")), "queries")
-    # A group that holds enough of the tokens holds one of the rarest that are left when one less than enough are set aside.
-    rare = queries.select("set", "group", F.explode(F.slice("held", F.lit(1), (F.size("held") - F.col("common") + 1).cast("int"))).alias("t"))
-    others = matrix.withColumnRenamed("group", "other")
-    met = (rare.select("set", "group", "t.token").join(others, "token").where("other < group").select("set", "other").distinct())
-    opened = (met.join(queries, "set").select("set", "n", "common", "other", F.explode("held.token").alias("token"))
-              .join(others, ["token", "other"]).groupBy("set", "n", "common", "other").count().where("count >= common"))
-    members = sets.select(F.col("set").alias("b"), F.col("n").alias("n_b"), F.col("group").alias("other"))
-    pairs = opened.join(members, "other").where((F.col("n_b") >= bounds.partner(F.col("n"))) & (F.col("n") >= bounds.partner(F.col("n_b"))))
-    return _verified(written(pairs.select(F.col("set").alias("a"), "b"), "opened-pairs"), sets, bounds)
+            least = pa.array([t[:SKETCH].view(np.int64) for t in tokens], pa.list_(pa.int64()))
+            yield pa.StructArray.from_arrays([pa.array([len(t) for t in tokens], pa.int64()), *map(pa.array, whole), least],
+                                             ["n_shingles", "set_a", "set_b", "sketch"])
+
+    return sketches(text)
+
+
+def similar_texts(a: Column, b: Column, shingle_words: int, percent: int) -> Column:
+    """Whether at least ``percent`` of the shingles that either text has are in both."""
+
+    @F.arrow_udf("boolean")
+    def similar(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        word_hashes = _WordHashes()
+        last, known = None, None
+        for batch in batches:
+            found = []
+            for one, other in zip(*(c.to_pylist() for c in batch)):
+                if other != last:
+                    last, known = other, shingle_hashes(other, shingle_words, word_hashes)
+                tokens = shingle_hashes(one, shingle_words, word_hashes)
+                both = len(np.intersect1d(tokens, known, assume_unique=True))
+                found.append(100 * both >= percent * (len(tokens) + len(known) - both))
+            yield pa.array(found, pa.bool_())
+
+    return similar(a, b)
+
+
+class _Candidates:
+    """Sets that may be similar to others: (set, n, sketch) and their texts (set, text)."""
+
+    def __init__(self, sets: DataFrame, texts: DataFrame, shingle_words: int, percent: int):
+        self.sets, self.texts, self.shingle_words, self.percent = sets, texts, shingle_words, percent
+
+    def fit(self, n: Column, other: Column) -> Column:
+        """Whether sets of these sizes can be similar."""
+        return (F.least(n, other) * 100) >= (F.greatest(n, other) * self.percent)
+
+    def verified(self, pairs: DataFrame) -> DataFrame:
+        """The pairs (a, b) of sets that are similar."""
+        texts = self.texts
+        both = (pairs.join(texts.select(F.col("set").alias("a"), F.col("text").alias("text_a")), "a")
+                .join(texts.select(F.col("set").alias("b"), F.col("text").alias("text_b")), "b"))
+        return both.where(similar_texts(F.col("text_a"), F.col("text_b"), self.shingle_words, self.percent)).select("a", "b")
+
+    def first_links(self) -> DataFrame:
+        """Each set (a) with the first one (b) that half of its sketch agrees with, if they are similar."""
+        keys = self.sets.select("set", "n", F.explode("sketch").alias("token"))
+        firsts = written(keys.groupBy("token").agg(F.min(F.struct("set", "n")).alias("first")), "first-sets")
+        agree = (keys.join(firsts, "token").where((F.col("first.set") < F.col("set")) & self.fit(F.col("n"), F.col("first.n")))
+                 .groupBy("set", "n", "first.set").agg(F.count("*").alias("agree")).toDF("a", "n", "b", "agree"))
+        return self.verified(agree.where(F.col("agree") * 2 >= F.least("n", F.lit(SKETCH))).groupBy("a").agg(F.min("b").alias("b")))
+
+    def links_between(self, groups: DataFrame) -> DataFrame:
+        """All links (a, b) between sets of different groups (set, group); a set not listed is a group of its own."""
+        sets = written(self.sets.join(groups, "set", "left").withColumn("group", F.coalesce("group", "set")), "grouped-sets")
+        held = sets.select("set", "group", "n", F.explode("sketch").alias("token"))
+        matrix = held.select("token", "group").distinct()
+        spread = written(matrix.groupBy("token").agg(F.count("*").alias("groups")).where("groups > 1"), "shared-tokens")
+        matrix = written(matrix.join(spread, "token").select("token", F.col("group").alias("other")), "token-group-matrix")
+        queries = written(held.join(spread, "token").groupBy("set", "group", "n").agg(F.sort_array(F.collect_list(F.struct("groups", "token"))).alias("held"))
+                          .withColumn("common", _common(F.col("n"), self.percent)).where(F.size("held") >= F.col("common")), "queries")
+        # A group that holds enough of the tokens holds one of the rarest that are left when one less than enough are set aside.
+        rare = queries.select("set", "group", F.explode(F.slice("held", F.lit(1), F.size("held") - F.col("common") + 1)).alias("t"))
+        met = rare.select("set", "group", "t.token").join(matrix, "token").where("other < group").select("set", "other").distinct()
+        opened = (met.join(queries, "set").select("set", "n", "common", "other", F.explode("held.token").alias("token"))
+                  .join(matrix, ["token", "other"]).groupBy("set", "n", "common", "other").count().where("count >= common"))
+        members = sets.select(F.col("set").alias("b"), F.col("n").alias("n_b"), F.col("group").alias("other"))
+        pairs = opened.join(members, "other").where(self.fit(F.col("n"), F.col("n_b"))).select(F.col("set").alias("a"), "b")
+        return self.verified(written(pairs, "opened-pairs"))
+
+
+def _common(n: Column, percent: int) -> Column:
+    """How many tokens of the sketch of a set of size ``n`` every similar set has in its own."""
+    return F.least(F.lit(AGREED), F.ceil(n * percent / 100)).cast("int")
+
+
+def _text_key(text: str) -> list[Column]:
+    return [F.xxhash64(text).alias("text_a"), F.xxhash64(F.lit(1), text).alias("text_b")]
 
 
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """(id, n_shingles, component) for every row of ``docs``.
 
-    Two documents are linked when at least ``percent`` of the shingles that either
-    has are in both.  ``component`` is the smallest id reachable over links, the
-    row's own included.  Rows without words are linked with nothing.  Ids may
-    repeat; a NULL id takes part, but names a component only if it has no other.
+    Two documents are linked when at least ``percent`` (80 or more) of the
+    shingles that either has are in both.  ``component`` is the smallest id
+    reachable over links, the row's own included.  Rows without words are linked
+    with nothing.  Ids may repeat; a NULL id takes part, but names a component
+    only if it has no other.
     """
-    bounds = _Bounds(percent)
-    rows = written(docs.select(F.col(id_col).alias("id"), shingle_sets(F.col(text_col), shingle_words).alias("s"), F.monotonically_increasing_id().alias("row"))
-                   .select("id", "row", "s.*"), "shingle-sets")
+    if not 80 <= percent <= 100:
+        raise ValueError("sketches find only sets with at least 80 % in common")
+    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    rows = written(docs.select("id", *_text_key("text"), shingle_sketches(F.col("text"), shingle_words).alias("s")).select("id", "text_a", "text_b", "s.*"), "sketches")
     whole = ["n_shingles", "set_a", "set_b"]
-    distinct = written(rows.where("n_shingles > 0").groupBy(*whole).agg(F.min("row").alias("set"), F.min("id").alias("id")), "distinct-sets")
-    sets = written(rows.select("row", F.col("n_shingles").alias("n"), "tokens", "least").join(distinct.select(F.col("set").alias("row")), "row", "left_semi")
-                   .withColumnRenamed("row", "set"), "sets")
-    near = written(_first_links(sets, bounds), "first-links")
-    groups = written(connected_components(near).select(F.col("node").alias("set"), F.col("root").alias("group")), "groups")
-    grouped = sets.join(groups, "set", "left").withColumn("group", F.coalesce("group", "set"))
-    links = near.unionByName(_links_between(grouped, bounds))
+    distinct = written(rows.where("n_shingles > 0").groupBy(*whole).agg(
+        F.min("id").alias("id"), F.min(F.struct(F.struct("id").alias("of"), "text_a", "text_b")).alias("text"), F.first("sketch").alias("sketch"))
+        .withColumn("set", F.monotonically_increasing_id()), "distinct-sets")
+
+    tokens = distinct.select("set", F.col("n_shingles").alias("n"), F.explode("sketch").alias("token"))
+    shared = written(tokens.groupBy("token").agg(F.count("*").alias("sets")).where("sets > 1").select("token"), "repeated-tokens")
+    able = (tokens.join(shared, "token").groupBy("set", "n").agg(F.collect_list("token").alias("sketch"))
+            .where(F.size("sketch") >= _common(F.col("n"), percent)))
+    sets = written(able, "candidates")
+    wanted = written(distinct.join(sets.select("set"), "set", "left_semi").select("set", "text.*"), "wanted-texts")
+    key = ["of", "text_a", "text_b"]
+    texts = written(docs.select(F.struct("id").alias("of"), *_text_key("text"), "text").join(wanted, key)
+                    .groupBy(*key, "set").agg(F.first("text").alias("text")).select("set", "text"), "candidate-texts")
+
+    candidates = _Candidates(sets, texts, shingle_words, percent)
+    near = written(candidates.first_links(), "first-links")
+    groups = connected_components(near).select(F.col("node").alias("set"), F.col("root").alias("group"))
+    links = near.unionByName(candidates.links_between(groups))
     named = distinct.join(connected_components(links).withColumnRenamed("node", "set"), "set", "left").withColumn("root", F.coalesce("root", "set"))
     smallest = written(named.groupBy("root").agg(F.min("id").alias("component")), "smallest-ids")
     component = written(named.join(smallest, "root").select(*whole, "component"), "components-of-sets")
