@@ -9,12 +9,15 @@ that pass this bound are opened, and their members compared exactly.
 
 * **Copies**: documents with equal sets are one set from here on.
 * **Sketch**: the matrix holds the ``SKETCH`` least tokens of every set, which is
-  all of a short text.  Two sets with 80 % of their tokens in common also have
-  ``AGREED`` of these in common, but for one pair in 10^11.
+  all of a short text.  Similar sets have a known number of these in common, but
+  for one pair in 10^10.
 * **Candidates**: a set that shares fewer with all others together is done.  That
-  rules out most documents before any text is compared.
-* **Groups**: a candidate joins the first set that half of its sketch agrees
-  with, if the two are similar.  So all members of a group are linked.
+  rules out most documents before any text is read again.  The rest are held to the
+  same test with all their tokens: each must share nearly all of them.
+* **Groups**: a candidate joins the set whose tokens are the most common, of those
+  that half of its sketch agrees with, if the two are similar.  So all members of
+  a group are linked.  Where copies were edited, that set is the text they come
+  from or one close to it, and more similar to them than they are to each other.
 * **Bound**: tokens that one group alone holds can't link it to another.  That
   leaves little of a group of very many copies.
 * **Rare tokens first**: a document looks up only as many of its tokens, the
@@ -23,6 +26,7 @@ that pass this bound are opened, and their members compared exactly.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -37,7 +41,8 @@ from matchlake.llm.scratch import written
 # Hashes of words that a task remembers.
 WORDS_HELD = 1 << 20
 SKETCH = 32
-AGREED = 8
+# Share of similar pairs that may have fewer tokens of their sketches in common than is asked for.
+MISSED = 1e-10
 
 
 class _WordHashes(dict):
@@ -88,6 +93,18 @@ def shingle_sketches(text: Column, shingle_words: int) -> Column:
     return sketches(text)
 
 
+def shingle_tokens(text: Column, shingle_words: int) -> Column:
+    """All tokens of a text, without repeats."""
+
+    @F.arrow_udf("array<long>")
+    def tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        word_hashes = _WordHashes()
+        for batch in batches:
+            yield pa.array([shingle_hashes(t, shingle_words, word_hashes).view(np.int64) for t in batch.to_pylist()], pa.list_(pa.int64()))
+
+    return tokens(text)
+
+
 def similar_texts(a: Column, b: Column, shingle_words: int, percent: int) -> Column:
     """Whether at least ``percent`` of the shingles that either text has are in both."""
 
@@ -109,14 +126,17 @@ def similar_texts(a: Column, b: Column, shingle_words: int, percent: int) -> Col
 
 
 class _Candidates:
-    """Sets that may be similar to others: (set, n, sketch) and their texts (set, text)."""
+    """Sets that may be similar to others, and their texts (set, text).
+
+    The columns of a set are set, n, held (how many of its tokens others have), sketch and weight (how often others have those).
+    """
 
     def __init__(self, sets: DataFrame, texts: DataFrame, shingle_words: int, percent: int):
         self.sets, self.texts, self.shingle_words, self.percent = sets, texts, shingle_words, percent
 
-    def fit(self, n: Column, other: Column) -> Column:
-        """Whether sets of these sizes can be similar."""
-        return (F.least(n, other) * 100) >= (F.greatest(n, other) * self.percent)
+    def fit(self, other: str) -> Column:
+        """Whether a set can be similar to another one, by sizes and by the tokens that no other set has."""
+        return (F.least("held", f"{other}.held") * (100 + self.percent)) >= ((F.col("n") + F.col(f"{other}.n")) * self.percent)
 
     def verified(self, pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) of sets that are similar."""
@@ -126,35 +146,39 @@ class _Candidates:
         return both.where(similar_texts(F.col("text_a"), F.col("text_b"), self.shingle_words, self.percent)).select("a", "b")
 
     def first_links(self) -> DataFrame:
-        """Each set (a) with the first one (b) that half of its sketch agrees with, if they are similar."""
-        keys = self.sets.select("set", "n", F.explode("sketch").alias("token"))
-        firsts = written(keys.groupBy("token").agg(F.min(F.struct("set", "n")).alias("first")), "first-sets")
-        agree = (keys.join(firsts, "token").where((F.col("first.set") < F.col("set")) & self.fit(F.col("n"), F.col("first.n")))
-                 .groupBy("set", "n", "first.set").agg(F.count("*").alias("agree")).toDF("a", "n", "b", "agree"))
-        return self.verified(agree.where(F.col("agree") * 2 >= F.least("n", F.lit(SKETCH))).groupBy("a").agg(F.min("b").alias("b")))
+        """Each set (a) with the most central one (b) that half of its sketch agrees with, if they are similar."""
+        keys = self.sets.select("set", "n", "held", "weight", F.explode("sketch").alias("token"))
+        centres = written(keys.groupBy("token").agg(F.max(F.struct("weight", "set", "n", "held")).alias("centre")), "centres")
+        above = F.struct("centre.weight", "centre.set") > F.struct("weight", "set")
+        agree = (keys.join(centres, "token").where(above & self.fit("centre"))
+                 .groupBy("set", "n", "centre").agg(F.count("*").alias("agree")).where(F.col("agree") * 2 >= F.least("n", F.lit(SKETCH))))
+        return self.verified(agree.groupBy(F.col("set").alias("a")).agg(F.max("centre").alias("centre")).select("a", F.col("centre.set").alias("b")))
 
     def links_between(self, groups: DataFrame) -> DataFrame:
         """All links (a, b) between sets of different groups (set, group); a set not listed is a group of its own."""
         sets = written(self.sets.join(groups, "set", "left").withColumn("group", F.coalesce("group", "set")), "grouped-sets")
-        held = sets.select("set", "group", "n", F.explode("sketch").alias("token"))
-        matrix = held.select("token", "group").distinct()
+        tokens = sets.select("set", "group", "n", "held", F.explode("sketch").alias("token"))
+        matrix = tokens.select("token", "group").distinct()
         spread = written(matrix.groupBy("token").agg(F.count("*").alias("groups")).where("groups > 1"), "shared-tokens")
         matrix = written(matrix.join(spread, "token").select("token", F.col("group").alias("other")), "token-group-matrix")
-        queries = written(held.join(spread, "token").groupBy("set", "group", "n").agg(F.sort_array(F.collect_list(F.struct("groups", "token"))).alias("held"))
-                          .withColumn("common", _common(F.col("n"), self.percent)).where(F.size("held") >= F.col("common")), "queries")
+        queries = written(tokens.join(spread, "token").groupBy("set", "group", "n", "held").agg(F.sort_array(F.collect_list(F.struct("groups", "token"))).alias("tokens"))
+                          .withColumn("common", _common(F.col("n"), self.percent)).where(F.size("tokens") >= F.col("common")), "queries")
         # A group that holds enough of the tokens holds one of the rarest that are left when one less than enough are set aside.
-        rare = queries.select("set", "group", F.explode(F.slice("held", F.lit(1), F.size("held") - F.col("common") + 1)).alias("t"))
+        rare = queries.select("set", "group", F.explode(F.slice("tokens", F.lit(1), F.size("tokens") - F.col("common") + 1)).alias("t"))
         met = rare.select("set", "group", "t.token").join(matrix, "token").where("other < group").select("set", "other").distinct()
-        opened = (met.join(queries, "set").select("set", "n", "common", "other", F.explode("held.token").alias("token"))
-                  .join(matrix, ["token", "other"]).groupBy("set", "n", "common", "other").count().where("count >= common"))
-        members = sets.select(F.col("set").alias("b"), F.col("n").alias("n_b"), F.col("group").alias("other"))
-        pairs = opened.join(members, "other").where(self.fit(F.col("n"), F.col("n_b"))).select(F.col("set").alias("a"), "b")
+        opened = (met.join(queries, "set").select("set", "n", "held", "common", "other", F.explode("tokens.token").alias("token"))
+                  .join(matrix, ["token", "other"]).groupBy("set", "n", "held", "common", "other").count().where("count >= common"))
+        members = sets.select(F.struct("set", "n", "held").alias("member"), F.col("group").alias("other"))
+        pairs = opened.join(members, "other").where(self.fit("member")).select(F.col("set").alias("a"), F.col("member.set").alias("b"))
         return self.verified(written(pairs, "opened-pairs"))
 
 
 def _common(n: Column, percent: int) -> Column:
-    """How many tokens of the sketch of a set of size ``n`` every similar set has in its own."""
-    return F.least(F.lit(AGREED), F.ceil(n * percent / 100)).cast("int")
+    """How many tokens of the sketch of a set of size ``n`` every similar set has in its own, but for a share of ``MISSED``."""
+    share, missed, agreed = percent / 100, 0.0, 0
+    while (missed := missed + math.comb(SKETCH, agreed) * share**agreed * (1 - share)**(SKETCH - agreed)) <= MISSED:
+        agreed += 1
+    return F.least(F.lit(agreed), F.ceil(n * percent / 100)).cast("int")
 
 
 def _text_key(text: str) -> list[Column]:
@@ -171,7 +195,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     only if it has no other.
     """
     if not 80 <= percent <= 100:
-        raise ValueError("sketches find only sets with at least 80 % in common")
+        raise ValueError("sketches rule out too little below 80 %")
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     rows = written(docs.select("id", *_text_key("text"), shingle_sketches(F.col("text"), shingle_words).alias("s")).select("id", "text_a", "text_b", "s.*"), "sketches")
     whole = ["n_shingles", "set_a", "set_b"]
@@ -180,14 +204,18 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         .withColumn("set", F.monotonically_increasing_id()), "distinct-sets")
 
     tokens = distinct.select("set", F.col("n_shingles").alias("n"), F.explode("sketch").alias("token"))
-    shared = written(tokens.groupBy("token").agg(F.count("*").alias("sets")).where("sets > 1").select("token"), "repeated-tokens")
-    able = (tokens.join(shared, "token").groupBy("set", "n").agg(F.collect_list("token").alias("sketch"))
+    shared = written(tokens.groupBy("token").agg(F.count("*").alias("sets")).where("sets > 1"), "repeated-tokens")
+    able = (tokens.join(shared, "token").groupBy("set", "n").agg(F.collect_list("token").alias("sketch"), F.sum("sets").alias("weight"))
             .where(F.size("sketch") >= _common(F.col("n"), percent)))
-    sets = written(able, "candidates")
-    wanted = written(distinct.join(sets.select("set"), "set", "left_semi").select("set", "text.*"), "wanted-texts")
+    able = written(able, "able")
+    wanted = written(distinct.join(able.select("set"), "set", "left_semi").select("set", "text.*"), "wanted-texts")
     key = ["of", "text_a", "text_b"]
     texts = written(docs.select(F.struct("id").alias("of"), *_text_key("text"), "text").join(wanted, key)
                     .groupBy(*key, "set").agg(F.first("text").alias("text")).select("set", "text"), "candidate-texts")
+    tokens = texts.select("set", F.explode(shingle_tokens(F.col("text"), shingle_words)).alias("token"))
+    shared = written(tokens.groupBy("token").agg(F.count("*").alias("sets")).where("sets > 1").select("token"), "repeated-tokens")
+    held = tokens.join(shared, "token").groupBy("set").agg(F.count("*").alias("held"))
+    sets = written(able.join(held, "set").where(F.col("held") * 100 >= F.col("n") * percent), "candidates")
 
     candidates = _Candidates(sets, texts, shingle_words, percent)
     near = written(candidates.first_links(), "first-links")
