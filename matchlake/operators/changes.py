@@ -64,7 +64,7 @@ def image_type(df: DataFrame) -> str:
 def encode_envelopes(events: DataFrame, topic: str, partitions: int | None = None,
                      key_cols: tuple[str, ...] = ("match_id", "player_slot"),
                      connector: str = "spark", db: str = "staging", table: str = "player_rows",
-                     first_offsets: dict[int, int] | None = None) -> DataFrame:
+                     first_offsets: dict[int, int] | None = None, origin: str | None = None) -> DataFrame:
     """Encode change events as topic rows (topic, partition, offset, timestamp, key, value).
 
     ``events`` is either (op, before, after) or op plus the 22 staging columns
@@ -74,12 +74,15 @@ def encode_envelopes(events: DataFrame, topic: str, partitions: int | None = Non
     each partition, from ``first_offsets`` on (default 0), and are derived from
     the row position without a sort.  ``source.pos`` repeats the offset, so that
     equal rows give different messages and none is taken for a re-sent copy.
+    ``origin`` names a struct column (file string, pos bigint, row int) that tells
+    where a row comes from; it then stands in ``source`` instead.
     """
+    extra = [origin] if origin else []
     if "after" not in events.columns:
         img = _image(STAGING_COLUMNS)
         none = F.lit(None).cast(image_type(events))
         events = events.select(
-            "op", *STAGING_COLUMNS,
+            "op", *STAGING_COLUMNS, *extra,
             F.when(F.col("op") == "d", img).otherwise(none).alias("before"),
             F.when(F.col("op") != "d", img).otherwise(none).alias("after"),
         )
@@ -88,7 +91,7 @@ def encode_envelopes(events: DataFrame, topic: str, partitions: int | None = Non
     pid = F.spark_partition_id()
     first = F.coalesce(F.try_element_at(F.create_map(*[F.lit(x) for kv in first_offsets.items() for x in kv]), pid),
                        F.lit(0)) if first_offsets else F.lit(0)
-    placed = events.select("op", "before", "after", key.alias("_key")).repartition(
+    placed = events.select("op", "before", "after", key.alias("_key"), *extra).repartition(
         partitions or int(events.sparkSession.conf.get("spark.sql.shuffle.partitions")), "_key").select(
         "*", pid.alias("partition"),
         (first + F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33)).alias("offset"))
@@ -96,7 +99,9 @@ def encode_envelopes(events: DataFrame, topic: str, partitions: int | None = Non
     source = F.struct(
         F.lit("1").alias("version"), F.lit(connector).alias("connector"), F.lit(topic).alias("name"),
         now_ms.alias("ts_ms"), F.lit("false").alias("snapshot"), F.lit(db).alias("db"),
-        F.lit(table).alias("table"), F.col("offset").alias("pos"), F.lit(0).alias("row"),
+        F.lit(table).alias("table"),
+        *([F.col(f"{origin}.{c}").alias(c) for c in ("file", "pos", "row")] if origin
+          else [F.col("offset").alias("pos"), F.lit(0).alias("row")]),
     )
     payload = F.struct(F.col("before"), F.col("after"), source.alias("source"), F.col("op"),
                        now_ms.alias("ts_ms"), F.lit(None).cast("string").alias("transaction"))

@@ -69,7 +69,7 @@ def first_documents(details: DataFrame) -> DataFrame:
 
 
 def player_rows(documents: DataFrame, extra_player_fields: list[str] | None = None,
-                with_position: bool = False) -> DataFrame:
+                with_position: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per element of ``result.players``: 16 player and 6 match fields.
 
     Each player field is taken as its own array (``result.players.<field>``),
@@ -78,7 +78,7 @@ def player_rows(documents: DataFrame, extra_player_fields: list[str] | None = No
     lets the Parquet reader skip every player field that is not needed (the
     ability-upgrade lists above all).  Documents with a NULL or empty list give
     no rows.  With ``with_position`` the element's 0-based index is kept as
-    ``position``.
+    ``position``; ``keep`` names columns of the document to repeat on each row.
     """
     fields = PLAYER_FIELDS + [f for f in (extra_player_fields or []) if f not in PLAYER_FIELDS]
     arrays = [F.col(f"result.players.{f}").alias(f) for f in fields]
@@ -90,8 +90,8 @@ def player_rows(documents: DataFrame, extra_player_fields: list[str] | None = No
     # result.match_id) lets later groupings by match reuse the partitioning.
     matches = [F.col(m) if m == "match_id" and m in documents.columns else F.col(f"result.{m}").alias(m)
                for m in MATCH_FIELDS]
-    out = documents.select(*matches, F.inline(F.arrays_zip(*arrays)))
-    return out.select(*fields, *MATCH_FIELDS, *(["position"] if with_position else []))
+    out = documents.select(*matches, *keep, F.inline(F.arrays_zip(*arrays)))
+    return out.select(*fields, *MATCH_FIELDS, *(["position"] if with_position else []), *keep)
 
 
 def current_player_rows(details: DataFrame, **kwargs) -> DataFrame:
