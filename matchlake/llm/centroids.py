@@ -43,10 +43,10 @@ def integer_vectors(df: DataFrame, id_col: str, vector_col: str, dims: int, scal
 def seeded_start(vectors: DataFrame, k: int, seed: int) -> np.ndarray:
     """The vectors of the ``k`` ids with the smallest SHA-256 of ``<seed>:<id>``, in that order.
 
-    Fewer vectors give fewer centroids.  Rows with a NULL id are never taken.
+    Fewer vectors give fewer centroids.  Rows with a NULL id are taken last.
     """
     order = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("id").cast("string")), 256)
-    rows = vectors.where(F.col("id").isNotNull()).orderBy(order, "vector").select("vector").limit(k).collect()
+    rows = vectors.orderBy(F.asc_nulls_last(order), "vector").select("vector").limit(k).collect()
     return np.array([r.vector for r in rows], np.int64)
 
 
@@ -58,7 +58,7 @@ class NearestCentroid:
 
     def __init__(self, centroids: np.ndarray):
         self.centroids = centroids
-        apart = np.array([((centroids - c) ** 2).sum(1) for c in centroids])
+        apart = np.array([((centroids - c) ** 2).sum(1) for c in centroids]).reshape(len(centroids), len(centroids))
         self.neighbours = np.argsort(apart, axis=1, kind="stable")
         # A squared distance d is within reach of a neighbour at squared distance a if a <= 4 * d.
         self.reach = (np.take_along_axis(apart, self.neighbours, 1) - 1) // 4
@@ -92,8 +92,9 @@ class NearestCentroid:
             nearest[rows], distance[rows], place[rows] = met[closer], d[closer], 0
 
 
-def _matrix(column: pa.Array, dims: int) -> np.ndarray:
-    return column.flatten().to_numpy(zero_copy_only=False).reshape(-1, dims).astype(np.int64)
+def _matrix(column: pa.Array) -> np.ndarray:
+    values = column.flatten().to_numpy(zero_copy_only=False)
+    return values.reshape(len(column), len(values) // max(1, len(column))).astype(np.int64)
 
 
 def _moved(vectors: DataFrame, centroids: np.ndarray) -> np.ndarray:
@@ -104,7 +105,7 @@ def _moved(vectors: DataFrame, centroids: np.ndarray) -> np.ndarray:
         find = NearestCentroid(centroids)
         total = np.zeros((k, dims + 1), np.int64)
         for batch in batches:
-            rows = _matrix(batch.column("vector"), dims)
+            rows = _matrix(batch.column("vector"))
             cluster = find(rows)[0]
             order = np.argsort(cluster, kind="stable")
             found, first, size = np.unique(cluster[order], return_index=True, return_counts=True)
@@ -141,7 +142,7 @@ def nearest_centroid(vector: Column, centroids: np.ndarray) -> Column:
     def nearest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         find = NearestCentroid(centroids)
         for batch in batches:
-            cluster, distance = find(_matrix(batch, centroids.shape[1]))
+            cluster, distance = find(_matrix(batch))
             yield pa.StructArray.from_arrays([pa.array(cluster, pa.int32()), pa.array(distance)], ["cluster", "distance"])
 
     return nearest(vector)
