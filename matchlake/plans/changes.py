@@ -19,6 +19,7 @@ from matchlake.operators import cdc
 from matchlake.plans.common import table
 from matchlake.schemas import ENVELOPE_SCHEMA, STAGING_COLUMNS
 from matchlake.session import run_dir
+from matchlake.sources import topic_schema
 from matchlake.sources.changes import MALFORMED, OK, TOMBSTONE, decode_messages, decoded_events, image_columns
 
 NULL_KEY = "null_key"
@@ -200,6 +201,20 @@ def _leaf_fields(dt: T.DataType, prefix: str = "") -> list[tuple[str, str]]:
     return out
 
 
+def change_topic_schema(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every path that any message of the change topic has: its JSON types, and how many messages have it.
+
+    A schema that reads all of them is stored in ``<out>/schema``; a stream gets it
+    with ``sources.topic_schema.stored_schema``.  Messages that are no JSON or have no
+    payload are left out.
+    """
+    value = F.col("value").cast("string")
+    text = F.when(F.is_valid_utf8(value), value)
+    messages = _changes(spark, base_dir)
+    topic_schema.store_schema(spark, topic_schema.merged_schema(messages, text, "payload"), f"{out_dir or run_dir(spark, 'topic_schema')}/schema")
+    return topic_schema.message_places(messages, text, "payload")
+
+
 def sample_schema_inference(spark: SparkSession, base_dir: str) -> DataFrame:
     """Infer the change stream's read schema from one sample message and compare it to the declared one.
 

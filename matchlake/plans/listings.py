@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from matchlake.functions.columns import count_mismatched, first_per_key
 from matchlake.plans.common import table
-from matchlake.session import run_dir
+from matchlake.schemas import TABLE_SCHEMAS
+from matchlake.session import prepare, run_dir, table_path
 from matchlake.sources.details import current_documents, slim_details, usable_details
 from matchlake.sources.listings import listed_ids, listed_matches, parse_listings
+from matchlake.sources.tables import table_stream
+from matchlake.streaming.overdue import Watch, overdue, start_watch
 
 DAILY_QUOTA = 100_000
 
@@ -188,3 +191,17 @@ def listing_poll_latency(spark: SparkSession, base_dir: str) -> DataFrame:
         F.avg("fetch_delay_s").alias("avg_fetch_delay_s"),
         F.max("fetch_delay_s").cast("bigint").alias("max_fetch_delay_s"),
     )
+
+
+def overdue_match_details(spark: SparkSession, base_dir: str, root: str | None = None, max_wait: str = "24 hours",
+                          max_files: int | None = None) -> DataFrame:
+    """Listed matches whose details did not arrive within ``max_wait`` of the first listing, so that they can be fetched.
+
+    Both landed tables are read as streams.  With the same ``root`` a later run
+    takes up what has landed since.
+    """
+    prepare(spark)
+    watch = Watch(root or run_dir(spark, "overdue"), max_wait)
+    listings, details = (table_stream(spark, table_path(base_dir, t), TABLE_SCHEMAS[t], max_files) for t in ("match_listings", "match_details"))
+    start_watch(spark, listings, details, watch, wait=True)
+    return overdue(spark, watch)
