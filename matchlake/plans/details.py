@@ -54,8 +54,8 @@ def staging_change_capture(spark: SparkSession, base_dir: str, out_dir: str | No
     """Insert and delete events that turn the staged snapshot into what the documents now imply.
 
     The events are encoded as change envelopes and written to a topic folder;
-    the result is that topic decoded again (op and the 22 columns of the row
-    image: after-image for inserts, before-image for deletes).
+    the result is this run's part of the topic decoded again (op and the 22 columns
+    of the row image: after-image for inserts, before-image for deletes).
     """
     new = staging_rows(table(spark, base_dir, "match_details"))
     old = table(spark, base_dir, "staged_players")
@@ -65,6 +65,9 @@ def staging_change_capture(spark: SparkSession, base_dir: str, out_dir: str | No
     messages = encode_envelopes(diff, topic=topic, partitions=topic_partitions, first_offsets=stored)
     write_topic(messages, topic, path=path)
     back = decoded_events(spark.read.schema(TOPIC_SCHEMA).parquet(path))
+    if stored:  # events of earlier runs in the same folder are not this run's result
+        first = F.create_map(*[F.lit(x) for kv in stored.items() for x in kv])
+        back = back.where(F.col("offset") >= F.coalesce(F.try_element_at(first, F.col("partition")), F.lit(0)))
     image = F.when(F.col("op") == "d", F.col("before")).otherwise(F.col("after"))
     return back.select("op", *[image[c].alias(c) for c in STAGING_COLUMNS])
 

@@ -79,6 +79,7 @@ def test_captured_changes_survive_replay_removal(spark, data_root, tmp_path):
 
     events = details.staging_change_capture(spark, f"{data_root}/sf0.001", out_dir=str(tmp_path / "topic")).count()
     assert events and replay_dedupe(spark.read.parquet(str(tmp_path / "topic"))).count() == events
+    assert details.staging_change_capture(spark, f"{data_root}/sf0.001", out_dir=str(tmp_path / "topic")).count() == events
 
 
 def test_message_status_is_strict_about_json_only(spark):
