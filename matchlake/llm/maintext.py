@@ -12,14 +12,20 @@ No page comes with labels.  The trees learn from pages whose own markup names
 the article (``article`` or ``main``).  Each of them is also shown with that
 markup replaced by the class names of common templates, and with the notices,
 forms, sidebars and comments that other sites put around an article, so the
-model doesn't depend on the tags it was taught by.
+model doesn't depend on the tags it was taught by.  Where no page names its
+article, paragraphs of the pages are put into the same templates.
+
+Tags are read as browsers read them: a quote opens a value only after an equals
+sign, and any other ``>`` ends the tag.  Reading takes time in proportion to the
+page, also where tags are never closed.
 """
 
 from __future__ import annotations
 
 import random
 import re
-from collections import Counter
+from bisect import bisect_right
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 from html import unescape
 
@@ -31,6 +37,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchlake.llm.sampling import lowest_hashes
+
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 RAW = frozenset("script style template noscript textarea title iframe svg".split())
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong "
@@ -40,7 +48,10 @@ CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td
           "option": {"option"}}
 # Elements that an implied end tag never reaches beyond.
 BARRIERS = frozenset("ul ol dl table select div article section body".split())
-TOKEN = re.compile(r"""<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
+# A comment or declaration, or the beginning of a tag.
+TOKEN = re.compile(r"<!--(?:-?>|.*?(?:--!?>|\Z))|<(?:[!?]|/(?![a-zA-Z]))[^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)", re.S)
+# An attribute, up to the quote that opens its value if there is one.
+NEXT_ATTRIBUTE = re.compile(r"""[\s/]*+(?:[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:(["'])|[^\s>]*+))?+)?+""")
 ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 LABEL = re.compile(r"\bdata-article-label=([01])")
@@ -74,49 +85,90 @@ class Node:
         self.clues = {_CLUE_OF[w] for w in words if w in _CLUE_OF}
 
 
+class _Open:
+    """The open elements, outermost first, and where in that row the elements of each tag stand."""
+
+    def __init__(self, root: Node):
+        self.row, self.places = [root], defaultdict(list)
+
+    def add(self, node: Node) -> None:
+        self.places[node.tag].append(len(self.row))
+        self.row.append(node)
+
+    def close_from(self, place: int) -> None:
+        while len(self.row) > place:
+            self.places[self.row.pop().tag].pop()
+
+    def end_tag(self, tag: str) -> None:
+        """Close the innermost element of this tag and all in it; a stray end tag closes nothing."""
+        if places := self.places[tag]:
+            self.close_from(places[-1])
+
+    def implied_end(self, tag: str) -> None:
+        """Close what an opening tag ends: a new block ends an open paragraph, a new item the last one."""
+        ends = CLOSES.get(tag, set()) | (set() if tag in INLINE else {"p", "h1", "h2", "h3", "h4", "h5", "h6"})
+        if ends := [t for t in ends if self.places[t]]:
+            barrier = max((self.places[t][-1] for t in BARRIERS if self.places[t]), default=0)
+            within = [places[i] for t in ends if (i := bisect_right(places := self.places[t], barrier)) < len(places)]
+            if within:
+                self.close_from(min(within))
+
+
+def _end_of_attributes(html: str, at: int, last_quote: dict[str, int]) -> int:
+    """Where the ``>`` of a tag stands, or the end of a page that breaks off in the tag.
+
+    A value whose quote is never closed ends with the next ``>``, so that the text after it isn't lost.
+    """
+    while True:
+        match = NEXT_ATTRIBUTE.match(html, at)
+        at = match.end()
+        if not (quote := match[1]):
+            if at == len(html) or html[at] == ">":
+                return at
+        elif at <= last_quote[quote]:
+            at = html.index(quote, at) + 1
+        else:
+            end = html.find(">", at)
+            return end if end >= 0 else len(html)
+
+
 def parse(html: str | None) -> Node:
     """The tree of a page.  Unclosed and stray tags are tolerated; scripts, styles and comments are left out."""
     html = html or ""
-    root = here = Node("html", "", None)
+    last_quote = {quote: html.rfind(quote) for quote in "\"'"}
+    root = Node("html", "", None)
+    opened = _Open(root)
     at = 0
     while match := TOKEN.search(html, at):
         if match.start() > at:
-            here.items.append(unescape(html[at:match.start()]))
+            opened.row[-1].items.append(unescape(html[at:match.start()]))
         at = match.end()
-        tag = (match[2] or "").lower()
-        if not tag or tag in ("html", "body"):
+        if not match[2]:
+            continue
+        tag = match[2].lower()
+        end = _end_of_attributes(html, at, last_quote)
+        attributes, at = html[at:end], end + 1
+        if tag in ("html", "body"):
             continue
         if match[1]:
-            node = here
-            while node.parent and node.tag != tag:
-                node = node.parent
-            here = node.parent or here
+            opened.end_tag(tag)
             continue
+        closed = attributes.endswith("/")
         if tag in RAW:
-            end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(html, at)
-            at = end.end() if end else len(html)
+            if not (closed and tag == "svg"):
+                end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(html, at)
+                at = end.end() if end else len(html)
             continue
-        here = _implied_end(here, tag)
-        node = Node(tag, match[3], here)
-        here.items.append(node)
-        if tag not in VOID and not match[3].endswith("/"):
-            here = node
+        opened.implied_end(tag)
+        node = Node(tag, attributes, opened.row[-1])
+        opened.row[-1].items.append(node)
+        if tag not in VOID and not closed:
+            opened.add(node)
     if at < len(html):
-        here.items.append(unescape(html[at:]))
+        opened.row[-1].items.append(unescape(html[at:]))
     return root
 
 
-def _implied_end(here: Node, tag: str) -> Node:
-    """The element that an opening tag belongs to: a new block ends an open paragraph, a new item the last one."""
-    ends = CLOSES.get(tag, set()) | (set() if tag in INLINE else {"p", "h1", "h2", "h3", "h4", "h5", "h6"})
-    node = here
-    while node.parent and node.tag not in BARRIERS:
-        if node.tag in ends:
-            return node.parent
-        node = node.parent
-    return here
-
-
 def elements(root: Node) -> list[Node]:
     """All elements in page order, with the sums over the text below each."""
     found, waiting = [], [root]
@@ -233,12 +285,15 @@ _AROUND = ('nav', 'div class="menu"', 'ul id="navigation"', 'div class="breadcru
 def training_pages(html: str, others: list[str], rng: random.Random) -> list[str]:
     """Labelled variants of a page that marks its article: as it is, and in two other templates.
 
-    ``others`` are texts of further pages; they fill the blocks around the article.
+    ``others`` are texts of further pages; they fill the blocks around the article,
+    and the article itself if the page doesn't mark one.
     """
-    if not (match := ARTICLE.search(html)):
-        return []
-    inner = match[2]
-    pages = [f"{html[:match.start()]}<{match[1]} data-article-label=1>{inner}</{match[1]}>{html[match.end():]}"]
+    if match := ARTICLE.search(html):
+        inner = match[2]
+        pages = [f"{html[:match.start()]}<{match[1]} data-article-label=1>{inner}</{match[1]}>{html[match.end():]}"]
+    else:
+        inner = f"<h1>{rng.choice(others)[:60]}</h1>" + "".join(f"<p>{rng.choice(others)}</p>" for _ in range(rng.randint(2, 10)))
+        pages = []
 
     def around() -> str:
         kind = rng.choice(_AROUND)
@@ -284,18 +339,21 @@ def labelled_elements(html: str) -> tuple[np.ndarray, list[int]]:
 
 def train(pages: DataFrame, id_col: str = "page_id", html_col: str = "html", max_pages: int = 300, trees: int = 15,
           depth: int = 4) -> ArticleModel | None:
-    """Fit the trees on up to ``max_pages`` pages that mark their article, picked by a hash of their id.
+    """Fit the trees on up to ``max_pages`` pages, picked by a hash of their id.
 
-    Returns None if no page does.
+    Only pages that mark their article are used, unless there are none.  Returns
+    None for a table without any HTML.
     """
-    marked = pages.select(F.xxhash64(id_col).alias("h"), F.col(html_col).cast("string").alias("html")).where(
-        F.col("html").rlike(r"(?i)<(article|main)\b"))
-    picked = [r.html for r in marked.orderBy("h", "html").limit(max_pages).collect()]
+    texts = pages.select(F.xxhash64(id_col).alias("h"), F.col(html_col).cast("string").alias("html")).where("html != ''")
+    population = pages.count()
+    picked = [r.html for r in lowest_hashes(texts.where(F.col("html").rlike(r"(?i)<(article|main)\b")), max_pages, population)
+              or lowest_hashes(texts, max_pages, population)]
+    if not picked:
+        return None
     rng = random.Random(1)
-    others = [t for html in picked for t in re.findall(r"<p>([^<]{20,})", html)[:5]] or ["More to read"]
+    others = [t for html in picked for t in re.findall(r"<p\b[^>]*>([^<]{20,})", html)[:5]] or [
+        t for html in picked for t in re.findall(r">([^<>]{40,})<", html)[:5]] or ["More to read, on this and other pages."]
     sets = [labelled_elements(page) for html in picked for page in training_pages(html, others, rng)]
-    if not sets:
-        return None
     rows = pa.table({"row": [row for f, _ in sets for row in f.tolist()], "label": [float(x) for _, y in sets for x in y]})
     data = pages.sparkSession.createDataFrame(rows).select(
         array_to_vector("row").alias("features"), "label").coalesce(1).cache()
@@ -322,7 +380,7 @@ def _as_arrays(roots: list, weights: list[float], depth: int) -> ArticleModel:
 
 
 def main_text(html: Column, model: ArticleModel | None) -> Column:
-    """Main text of a page; empty for NULL, for pages without an article, and without a model."""
+    """Main text of a page; empty for NULL, for pages without an article, and without a model (there is one if any page has HTML)."""
 
     @F.pandas_udf("string")
     def extract(pages: pd.Series) -> pd.Series:

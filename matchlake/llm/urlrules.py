@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchlake.llm.sampling import lowest_hashes
+
 # Hosts sampled for each range when the cuts are chosen.
 SAMPLED = 50
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -66,7 +68,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     host, path = host_and_path(F.col(url_col))
     urls = pages.select(F.col(id_col).alias("id"), host.alias("host"), path.alias("path")).withColumn("key", _reversed(F.col("host")))
-    sample = sorted(r.key for r in urls.select("key", F.xxhash64("id", "path").alias("h")).orderBy("h").limit(SAMPLED * ranges).collect())
+    sample = sorted(r.key for r in lowest_hashes(urls.select(F.xxhash64("id", "path").alias("h"), "key"), SAMPLED * ranges, pages.count()))
     cuts = [sample[i * len(sample) // ranges] for i in range(1, ranges)] if sample else []
 
     @F.pandas_udf("int")

@@ -7,14 +7,15 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from matchlake.llm import (components, decontaminate, language, linededup, maintext, mixing, quality, simhash, tokencount,
-                           toxicity, urlrules)
+from matchlake.llm import (components, decontaminate, language, linededup, maintext, mixing, quality, sampling, simhash,
+                           tokencount, toxicity, urlrules)
 
 WORDS = "river stone cloud paper green walks under seven birds evening light market quiet over music bridge train apple".split()
 
@@ -330,3 +331,54 @@ def test_main_text_of_unseen_templates(spark):
     assert all(isinstance(model.extract(h), str) for h in odd_pages)
     assert maintext.train(pages.limit(0)) is None
     assert pages.select(maintext.main_text(F.col("html"), None).alias("t")).where("t != ''").count() == 0
+
+
+def page_text(html: str) -> list[str]:
+    """All text of a page in order, whatever element it is in."""
+    return [x.strip() for node in maintext.elements(maintext.parse(html)) for x in node.items if isinstance(x, str) and x.strip()]
+
+
+@pytest.mark.parametrize("html, want", [
+    ("<p title='it's'>Hello world, text.</p><p>It's fine</p><p>End</p>", ["Hello world, text.", "It's fine", "End"]),
+    ('<p class="x" ">One</p><p>Two "quoted" words</p>', ["One", 'Two "quoted" words']),
+    ('<p title="never closed>One</p><p>Two</p>', ["One", "Two"]),
+    ('<p title="a > b">One</p><p title = \'>\' id=x>Two</p>', ["One", "Two"]),
+    ("<a href=/it's/>One</a> don't", ["One", "don't"]),
+    ("<!-->One<!-- a > b -->Two<!doctype html>Three</3>Four", ["One", "Two", "Three", "Four"]),
+    ("1 < 2 and <b>3</b><p class='cut o", ["1 < 2 and", "3"]),
+    ('<svg class="icon"/>One<svg><text>no</text></svg>', ["One"]),
+])
+def test_faulty_markup_loses_no_text(html, want):
+    assert sorted(page_text(html)) == sorted(want)
+
+
+def test_omitted_end_tags():
+    root = maintext.parse("<table><tr><td>a<p>b<td>c<tr><td>d</table><ul><li>e<ul><li>f</ul><li>g</ul>")
+    path = lambda node: "" if node.parent is None else f"{path(node.parent)}/{node.tag}"
+    found = {x: path(node) for node in maintext.elements(root) for x in node.items if isinstance(x, str)}
+    assert found == {"a": "/table/tr/td", "b": "/table/tr/td/p", "c": "/table/tr/td", "d": "/table/tr/td",
+                     "e": "/ul/li", "f": "/ul/li/ul/li", "g": "/ul/li"}
+
+
+@pytest.mark.parametrize("part", ["<span>", "<p title='", '<p title="x>', "<b>x</i>", "<li>x", "<!x", "<x", "</p"])
+def test_reading_a_page_takes_linear_time(part):
+    start = time.perf_counter()
+    maintext.elements(maintext.parse(part * 100_000))
+    assert time.perf_counter() - start < 10
+
+
+def test_articles_are_learned_from_pages_without_article_elements(spark):
+    page = ("<body><div class='nav'><a href=/>Home</a></div><div class='content'><p>{0}, and more.</p><p>{1}, and the end.</p></div>"
+            "<div class='footer'><p>About us</p></div></body>")
+    pages = spark.createDataFrame([(i, page.format(prose(i, 30), prose(i + 99, 30))) for i in range(60)], "page_id int, html string")
+    texts = pages.select("page_id", maintext.main_text(F.col("html"), maintext.train(pages)).alias("text")).collect()
+    assert {r.page_id: r.text for r in texts} == {i: f"{prose(i, 30)}, and more.\n{prose(i + 99, 30)}, and the end." for i in range(60)}
+
+
+def test_lowest_hashes_are_those_of_the_whole_table(spark):
+    rows = spark.range(3000).select(F.xxhash64("id").alias("h"), "id")
+    want = sorted((r.h, r.id) for r in rows.collect())
+    assert [tuple(r) for r in sampling.lowest_hashes(rows, 20, 3000)] == want[:20]
+    rare = rows.where("id % 100 = 0")
+    assert [tuple(r) for r in sampling.lowest_hashes(rare, 20, 3000)] == [r for r in want if r[1] % 100 == 0][:20]
+    assert len(sampling.lowest_hashes(rare, 50, 3000)) == 30 and sampling.lowest_hashes(rare.limit(0), 5, 0) == []
