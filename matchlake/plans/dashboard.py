@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchlake.functions.columns import epoch_to_timestamp, is_identified, item_id_set, safe_ratio, utc_date
+from matchlake.operators.bootstrap import bootstrap_totals
 from matchlake.operators.tables import written
 from matchlake.plans.common import current_docs, current_players, hero_dimension, table, win_counts
 from matchlake.schemas import ITEM_SLOTS, PLACEHOLDER_ACCOUNT, SIDE_THRESHOLD
@@ -233,3 +234,26 @@ def gold_advantage_win_rate(spark: SparkSession, base_dir: str, step: int = 50)
         F.count_if("radiant_win").alias("radiant_wins"),
         (F.count_if("radiant_win") / F.count(F.lit(1))).alias("radiant_win_rate"),
     )
+
+
+def hero_strength_intervals(spark: SparkSession, base_dir: str, draws: int = 2000) -> DataFrame:
+    """Heroes by win rate, with 95% intervals of the rate and of the position.
+
+    The intervals come from ``draws`` bootstrap draws of whole matches, since the
+    ten players of a match win and lose together.  Heroes whose positions overlap
+    can't be told apart by these matches.
+    """
+    p = current_players(spark, base_dir).where("hero_id IS NOT NULL AND win IS NOT NULL")
+    best_first = F.col("win_rate").desc()
+    # One row per hero is left here, so a window over all of them is small.
+    heroes = (p.groupBy("hero_id").agg(F.count("*").alias("games"), (F.count_if("win") / F.count("*")).alias("win_rate"))
+              .withColumn("position", F.rank().over(Window.orderBy(best_first))))
+    drawn = (bootstrap_totals(p.select("match_id", "hero_id", F.col("win").alias("hit")), "match_id", "hero_id", draws)
+             .withColumn("win_rate", F.col("hits") / F.col("n"))
+             .withColumn("position", F.rank().over(Window.partitionBy("draw").orderBy(best_first))))
+    # With an accuracy above the number of draws, the percentiles are exact.
+    ends = lambda c: F.percentile_approx(c, [0.025, 0.975], 10 * draws).alias(f"{c}s")
+    intervals = drawn.groupBy("hero_id").agg(ends("win_rate"), ends("position"))
+    return heroes.join(intervals, "hero_id", "left").select(
+        "hero_id", "games", "win_rate", F.col("win_rates")[0].alias("rate_low"), F.col("win_rates")[1].alias("rate_high"),
+        "position", F.col("positions")[0].alias("position_low"), F.col("positions")[1].alias("position_high"))
