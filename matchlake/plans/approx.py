@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchlake.functions.columns import is_identified
+from matchlake.operators.tables import written
 from matchlake.plans.common import current_players
 from matchlake.schemas import ITEM_SLOTS
 
@@ -27,6 +28,45 @@ def approx_daily_distinct_accounts(spark: SparkSession, base_dir: str, lg_k: int
     )
 
 
+def daily_account_sketches(players: DataFrame, lg_k: int = 14) -> DataFrame:
+    """(day, accounts): a theta sketch of the identified accounts that played on each UTC day.
+
+    Sketches can be stored, merged and intersected.  One takes at most about
+    16 bytes times two to the ``lg_k``, and is exact up to two to the ``lg_k`` accounts.
+    """
+    return (players.where(F.col("day").isNotNull() & is_identified("account_id"))
+            .groupBy("day").agg(F.theta_sketch_agg("account_id", lg_k).alias("accounts")))
+
+
+def accounts_in_ranges(sketches: DataFrame, ranges: DataFrame, lg_k: int = 14) -> DataFrame:
+    """``ranges`` with ``accounts``, the merged sketch of all days from ``first_day`` to ``last_day``.
+
+    An account that played on several of the days counts once.  Ranges without
+    any stored day are left out.
+    """
+    days = ranges.withColumn("day", F.explode(F.sequence("first_day", "last_day")))
+    return days.join(sketches, "day").groupBy(*ranges.columns).agg(F.theta_union_agg("accounts", lg_k).alias("accounts"))
+
+
+def rolling_active_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accounts active over the 1, 7 and 30 days up to each day, and how many of the week's were there the week before.
+
+    All figures come from one small sketch per day; player rows are read once.
+    With the default sketches the standard error is below 1% of the accounts in
+    the days concerned, and there is none up to 16,384 accounts.
+    """
+    sketches = written(daily_account_sketches(current_players(spark, base_dir)), "daily-accounts")
+    spans = {"today": (0, 0), "week": (6, 0), "month": (29, 0), "week_before": (13, 7)}
+    ranges = sketches.select(F.col("day").alias("of_day"), F.inline(F.array(*(
+        F.struct(F.lit(name).alias("span"), F.date_sub("day", first).alias("first_day"), F.date_sub("day", last).alias("last_day"))
+        for name, (first, last) in spans.items()))))
+    merged = accounts_in_ranges(sketches, ranges).groupBy(F.col("of_day").alias("day")).agg(
+        *(F.max(F.when(F.col("span") == name, F.col("accounts"))).alias(name) for name in spans))
+    return merged.select(
+        "day", *(F.theta_sketch_estimate(span).alias(c) for span, c in (("today", "accounts_1d"), ("week", "accounts_7d"), ("month", "accounts_30d"))),
+        F.coalesce(F.theta_sketch_estimate(F.theta_intersection("week", "week_before")), F.lit(0)).alias("retained_7d"))
+
+
 def approx_gpm_quantiles_by_hero(spark: SparkSession, base_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate quartiles of gold per minute per hero (rank error at most picks / accuracy)."""
     p = current_players(spark, base_dir).where(F.col("hero_id").isNotNull() & F.col("gold_per_min").isNotNull())
