@@ -95,7 +95,6 @@ PAYLOAD_SCHEMA = T.StructType([
 CORRUPT_FIELD = "_corrupt_record"
 ENVELOPE_SCHEMA = T.StructType([
     T.StructField("payload", PAYLOAD_SCHEMA),
-    T.StructField(CORRUPT_FIELD, T.StringType()),
 ])
 
 # A change topic as a stream reader sees it (also the landed table's layout).

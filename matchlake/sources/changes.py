@@ -18,21 +18,29 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from matchlake.schemas import CORRUPT_FIELD, ENVELOPE_SCHEMA, STAGING_COLUMNS
+from matchlake.schemas import ENVELOPE_SCHEMA, STAGING_COLUMNS
 
 TOMBSTONE = "tombstone"
 MALFORMED = "malformed"
 NO_AFTER = "no_after"
 OK = "ok"
 
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD}
+# What from_json would otherwise accept beyond JSON.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def envelope(value: str | Column = "value") -> Column:
-    """Parse a binary message value into the envelope struct (NULL for NULL)."""
-    v = F.col(value) if isinstance(value, str) else value
-    return F.from_json(v.cast("string"), ENVELOPE_SCHEMA, _JSON_OPTIONS)
+def envelope(value: Column) -> Column:
+    """The envelope struct of a binary message value; NULL if it isn't exactly one JSON object in UTF-8.
+
+    The text is parsed as a list of envelopes, so that anything after the first
+    value is an error or a second element.
+    """
+    text = value.cast("string")
+    values = F.from_json(F.when(F.is_valid_utf8(text), F.concat(F.lit("["), text, F.lit("]"))),
+                         T.ArrayType(ENVELOPE_SCHEMA), _STRICT)
+    return F.get(F.transform(F.array(values), lambda v: F.when(F.size(v) == 1, F.get(v, F.lit(0)))), F.lit(0))
 
 
 def has_object(text: Column, field: str) -> Column:
@@ -51,22 +59,16 @@ def decode_messages(df: DataFrame, value: str = "value") -> DataFrame:
 
     ``parsed`` is true when the value is valid UTF-8 JSON with a ``payload`` object.
     """
-    text = F.col(value).cast("string")
-    env = F.from_json(text, ENVELOPE_SCHEMA, _JSON_OPTIONS)
-    out = df.withColumn("_env", env)
-    parsed = (
-        F.col(value).isNotNull()
-        & F.is_valid_utf8(text)
-        & has_object(text, "payload")
-        & F.col("_env.payload").isNotNull()
-    )
+    # A filter on the result can't move below ``explode``, where it would parse every message again.
+    out = df.select("*", F.explode(F.array(envelope(F.col(value)))).alias("_env"))
+    parsed = F.col("_env.payload").isNotNull()
     status = (
         F.when(F.col(value).isNull(), F.lit(TOMBSTONE))
         .when(~parsed, F.lit(MALFORMED))
         .when(F.col("_env.payload.after").isNull(), F.lit(NO_AFTER))
         .otherwise(F.lit(OK))
     )
-    return out.withColumn("parsed", F.coalesce(parsed, F.lit(False))).withColumn("status", status)
+    return out.withColumn("parsed", parsed).withColumn("status", status)
 
 
 def image_columns(image: str, prefix: str = "") -> list[Column]:

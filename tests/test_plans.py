@@ -9,7 +9,7 @@ import re
 from pyspark.sql import functions as F
 
 from matchlake.operators.tables import touched_partitions
-from matchlake.plans import dashboard
+from matchlake.plans import changes, dashboard
 from matchlake.plans.common import current_players, table
 from matchlake.streaming import enrichment as live
 
@@ -33,6 +33,12 @@ def test_enrichment_transform_has_no_shuffle_and_no_python(spark, data_root):
     assert "EvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
+def test_change_messages_are_parsed_once(spark, data_root):
+    for job in (changes.change_op_daily_counts, changes.change_event_decode, changes.capture_lag_quantiles_approx):
+        plan = _formatted(job(spark, f"{data_root}/sf0.001")).split("== Initial Plan ==")[-1]
+        assert plan.count("from_json(") == 1 and "parse_json" not in plan
+
+
 def test_player_rows_read_only_needed_player_fields(spark, data_root):
     plan = _formatted(current_players(spark, f"{data_root}/sf0.001"))
     scan = [line for line in plan.splitlines() if line.startswith("ReadSchema") and "players" in line][0]
