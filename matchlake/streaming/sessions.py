@@ -1,152 +1,88 @@
-"""Play sessions of every account, kept current while the change topic is read.
+"""Play sessions of every account, kept current by the live job.
 
-Two queries, each with its own state and checkpoint:
-
-1. by match: the newest version of each player row.  What a message changes for
-   an account, a match it gains, loses or plays at another time, goes to the
-   ``changes`` table.  Late and repeated messages change nothing.
-2. by account and week: the matches of that week.  Each change writes the week's
-   sessions anew, with a higher version, to the ``weeks`` table.
-
-State under one key stays small, however long an account plays.  Readers join
-sessions across the ends of weeks and number them.
+The lake's upsert tells which rows a micro-batch added and replaced.  The weeks
+in which these matches started are the only ones whose sessions can have changed;
+they are computed again from the lake and replace their partitions of the
+``sessions`` table.  Readers join sessions across the ends of weeks and number
+them, so an account's whole history is never needed at once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from matchlake.functions.columns import epoch_to_timestamp, is_identified, player_outcome
+from matchlake.functions.columns import epoch_to_timestamp, is_identified
 from matchlake.operators.tables import path_exists
-from matchlake.streaming.enrichment import classify, usable_images
+from matchlake.streaming import enrichment as live
 from matchlake.streaming.queries import checkpointed_query
 
 WEEK_S = 7 * 86_400
-CHANGE_SCHEMA = "account_id long, week long, match_id long, version long, start long, end long, won boolean, played boolean"
-WEEK_SCHEMA = "account_id long, week long, version long, start long, end long, matches long, wins long"
-_MATCH_STATE = "version long, slots array<struct<slot:int,ts_ms:long,partition:int,offset:long,account_id:long,start:long,end:long,won:boolean>>"
-_WEEK_STATE = "version long, matches array<struct<match_id:long,version:long,start:long,end:long,won:boolean,played:boolean>>"
-# Stands for accounts and times that do not count, so that no column of a batch holds NULL.
-_NONE = -(2**63)
-
-
-@dataclass
-class SessionTables:
-    """The tables of the job, all below one shared folder, and the longest break within a session."""
-
-    root: str
-    gap_s: int = 1800
-
-    @property
-    def changes(self) -> str:
-        return f"{self.root}/changes"
-
-    @property
-    def weeks(self) -> str:
-        return f"{self.root}/weeks"
-
-
-def player_versions(messages: DataFrame) -> DataFrame:
-    """Every version of every player row on the topic, with the times in seconds."""
-    counts = is_identified("account_id") & F.col("start_time").isNotNull()
-    return usable_images(classify(messages)).select(
-        "match_id", F.col("player_slot").alias("slot"), F.coalesce("_ts_ms", F.lit(_NONE)).alias("ts_ms"),
-        F.col("_partition").alias("partition"), F.col("_offset").alias("offset"),
-        F.when(counts, F.col("account_id")).otherwise(_NONE).alias("account_id"),
-        F.coalesce(F.col("start_time").cast("long"), F.lit(_NONE)).alias("start"),
-        F.coalesce(F.col("start_time").cast("long") + F.coalesce("duration", F.lit(0)), F.lit(_NONE)).alias("end"),
-        F.coalesce(player_outcome("player_slot", "radiant_win"), F.lit(False)).alias("won"))
-
-
-def _by_account(slots: dict[int, tuple]) -> dict[int, tuple]:
-    """account -> (start, end, won) from its row with the lowest slot that counts."""
-    return {row[4]: row[5:] for _, row in sorted(slots.items(), reverse=True) if row[4] != _NONE}
-
-
-def match_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What new versions of a match's player rows change for the accounts in it."""
-    version, stored = state.get if state.exists else (0, [])
-    slots = {row[0]: tuple(row) for row in stored}
-    before = _by_account(slots)
-    for batch in batches:
-        columns = ["slot", "ts_ms", "partition", "offset", "account_id", "start", "end", "won"]
-        for row in zip(*(batch[c].tolist() for c in columns)):
-            if row[0] not in slots or row[1:4] > slots[row[0]][1:4]:
-                slots[row[0]] = row
-    after = _by_account(slots)
-    state.update((version + 1, list(slots.values())))
-    changes = []
-    for account in before.keys() | after.keys():
-        old, new = before.get(account), after.get(account)
-        if old and (new is None or new[0] // WEEK_S != old[0] // WEEK_S):
-            changes.append((account, old[0] // WEEK_S, key[0], version, *old, False))
-        if new and new != old:
-            changes.append((account, new[0] // WEEK_S, key[0], version, *new, True))
-    yield pd.DataFrame(changes, columns=[c.split()[0] for c in CHANGE_SCHEMA.split(", ")])
-
-
-def sessions_of(matches: list[tuple[int, int, bool]], gap_s: int) -> list[list[int]]:
-    """[start, end, matches, wins] of each session of (start, end, won) matches."""
-    sessions: list[list[int]] = []
-    for start, end, won in sorted(matches):
-        if not sessions or start - sessions[-1][1] > gap_s:
-            sessions.append([start, end, 0, 0])
-        last = sessions[-1]
-        last[1:] = max(last[1], end), last[2] + 1, last[3] + won
-    return sessions
-
-
-def week_sessions(gap_s: int):
-    """The function that keeps the sessions of one account in one week."""
-    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        version, stored = state.get if state.exists else (0, [])
-        matches = {row[0]: tuple(row) for row in stored}
-        for batch in batches:
-            for row in zip(*(batch[c].tolist() for c in ["match_id", "version", "start", "end", "won", "played"])):
-                if row[0] not in matches or row[1] > matches[row[0]][1]:
-                    matches[row[0]] = row
-        state.update((version + 1, list(matches.values())))
-        # A week without matches is one row with none, which replaces its earlier sessions.
-        sessions = sessions_of([row[2:5] for row in matches.values() if row[5]], gap_s) or [[0, 0, 0, 0]]
-        yield pd.DataFrame([(*key, version, *s) for s in sessions], columns=[c.split()[0] for c in WEEK_SCHEMA.split(", ")])
-
-    return update
-
-
-def start_match_changes(messages: DataFrame, tables: SessionTables, trigger: dict | None = None, wait: bool = False) -> StreamingQuery:
-    """Start the first query on a topic stream."""
-    changes = player_versions(messages).groupBy("match_id").applyInPandasWithState(
-        match_changes, CHANGE_SCHEMA, _MATCH_STATE, "append", GroupStateTimeout.NoTimeout)
-    return checkpointed_query(changes.writeStream.format("parquet").option("path", tables.changes),
-                              "play_session_changes", f"{tables.root}/_checkpoint/changes", trigger, wait)
-
-
-def start_week_sessions(spark: SparkSession, tables: SessionTables, trigger: dict | None = None, wait: bool = False) -> StreamingQuery:
-    """Start the second query, on the table that the first one writes."""
-    changes = spark.readStream.schema(CHANGE_SCHEMA).parquet(tables.changes)
-    weeks = changes.groupBy("account_id", "week").applyInPandasWithState(
-        week_sessions(tables.gap_s), WEEK_SCHEMA, _WEEK_STATE, "append", GroupStateTimeout.NoTimeout)
-    return checkpointed_query(weeks.writeStream.format("parquet").option("path", tables.weeks),
-                              "play_session_weeks", f"{tables.root}/_checkpoint/weeks", trigger, wait)
-
-
-def read_sessions(spark: SparkSession, tables: SessionTables) -> DataFrame:
-    """Current sessions: account_id, session_no (from 1), session_start, session_end, matches, wins."""
-    weeks = (spark.read.schema(WEEK_SCHEMA).parquet(tables.weeks) if path_exists(spark, tables.weeks)
-             else spark.createDataFrame([], WEEK_SCHEMA))
-    newest = F.max("version").over(Window.partitionBy("account_id", "week"))
-    parts = weeks.withColumn("_newest", newest).where("version = _newest AND matches > 0")
-    by_start = Window.partitionBy("account_id").orderBy("start")
+GAP_S = 1800
+SESSION_SCHEMA = "account_id long, start long, end long, matches long, wins long, week long"
+
+
+def sessions_path(sinks: live.Sinks) -> str:
+    return f"{sinks.root}/sessions"
+
+
+def _week(start_time: str) -> Column:
+    return F.floor(F.unix_timestamp(start_time) / WEEK_S)
+
+
+def joined(parts: DataFrame, keys: list[str], gap_s: int) -> DataFrame:
+    """Sessions of rows (start, end, matches, wins) per ``keys``, with ``session_no`` from 1.
+
+    The rows are matches or sessions of shorter periods.  One that starts more
+    than ``gap_s`` after the latest end before it opens a session.
+    """
+    by_start = Window.partitionBy(*keys).orderBy("start", "end")
     end_before = F.max("end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
-    opens = F.when(F.col("start") - end_before <= tables.gap_s, 0).otherwise(1)
-    return (parts.withColumn("_opens", opens).withColumn("session_no", F.sum("_opens").over(by_start).cast("int"))
-            .groupBy("account_id", "session_no").agg(
-                epoch_to_timestamp(F.min("start")).alias("session_start"), epoch_to_timestamp(F.max("end")).alias("session_end"),
-                F.sum("matches").alias("matches"), F.sum("wins").alias("wins")))
+    opens = F.when(F.col("start") - end_before <= gap_s, 0).otherwise(1)
+    number = F.sum("_opens").over(by_start.rowsBetween(Window.unboundedPreceding, 0)).cast("int")
+    return parts.withColumn("_opens", opens).withColumn("session_no", number).groupBy(*keys, "session_no").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), F.sum("matches").alias("matches"), F.sum("wins").alias("wins"))
+
+
+def week_sessions(lake: DataFrame, weeks: list[int], gap_s: int = GAP_S) -> DataFrame:
+    """Sessions of each account within each of ``weeks``; a row without an account stands for each week itself."""
+    start = F.unix_timestamp("start_time")
+    matches = (lake.withColumn("week", _week("start_time")).where(F.col("week").isin(weeks) & is_identified("account_id"))
+               .groupBy("account_id", "week", "match_id")
+               .agg(F.min_by(F.struct(start.alias("start"), (start + F.coalesce("duration", F.lit(0))).alias("end"),
+                                      F.coalesce(F.col("win").cast("long"), F.lit(0)).alias("wins")), "player_slot").alias("m"))
+               .select("account_id", "week", "m.*", F.lit(1).alias("matches")))
+    # Also written for a week that has lost its last match, so that its old partition is replaced.
+    markers = lake.sparkSession.createDataFrame([(None, 0, 0, 0, 0, w) for w in weeks], SESSION_SCHEMA)
+    return joined(matches, ["account_id", "week"], gap_s).select(*markers.columns).unionByName(markers)
+
+
+def update_sessions(spark: SparkSession, sinks: live.Sinks, batch_id: int, gap_s: int = GAP_S) -> None:
+    """Bring the sessions up to date with what a finished batch changed in the lake; can be repeated."""
+    merge = spark.read.parquet(live.merge_decision(sinks, batch_id))
+    changed = merge.where((F.col("_keep") == (F.col("_src") == 1)) & F.col("start_time").isNotNull())
+    weeks = [r.week for r in changed.select(_week("start_time").alias("week")).distinct().collect()]
+    if weeks:
+        (week_sessions(live.read_lake(spark, sinks), weeks, gap_s).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("week").parquet(sessions_path(sinks)))
+
+
+def start_sessions(spark: SparkSession, topic: DataFrame, heroes: DataFrame, items: DataFrame, sinks: live.Sinks,
+                   trigger: dict | None = None, wait: bool = False, gap_s: int = GAP_S) -> StreamingQuery:
+    """Start the live job with sessions beside its other tables; resumes from ``sinks.checkpoint``."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        live.write_batch(spark, sinks, heroes, items, batch, batch_id)
+        update_sessions(spark, sinks, batch_id, gap_s)
+
+    return checkpointed_query(topic.writeStream.foreachBatch(live.forgetting(spark, sinks, write)), "live_play_sessions",
+                              sinks.checkpoint, trigger, wait)
+
+
+def read_sessions(spark: SparkSession, sinks: live.Sinks, gap_s: int = GAP_S) -> DataFrame:
+    """Current sessions: account_id, session_no (from 1), session_start, session_end, matches, wins."""
+    path = sessions_path(sinks)
+    stored = spark.read.schema(SESSION_SCHEMA).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], SESSION_SCHEMA)
+    return joined(stored.where("matches > 0"), ["account_id"], gap_s).select(
+        "account_id", "session_no", epoch_to_timestamp("start").alias("session_start"),
+        epoch_to_timestamp("end").alias("session_end"), "matches", "wins")

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-import pandas as pd
+import json
+
 from pyspark.sql import functions as F
 
 from matchlake.plans import lake
 from matchlake.sql import reference_sql
-from matchlake.streaming.sessions import match_changes, sessions_of, week_sessions
+from matchlake.streaming import enrichment as live
+from matchlake.streaming.sessions import joined, read_sessions, update_sessions
 from tests.helpers import duck, rows
 
 
@@ -15,6 +17,8 @@ def test_any_order_of_arrival_and_a_restart_give_the_same_sessions(spark, data_r
     tables = f"{data_root}/sf0.001"
     topic = spark.read.parquet(f"{tables}/player_changes.parquet")
     piece = F.pmod(F.xxhash64("partition", "offset"), F.lit(3))
+    for t in ("hero_catalog", "item_catalog"):
+        spark.read.parquet(f"{tables}/{t}.parquet").write.parquet(f"{tmp_path}/{t}.parquet")
     for i in (2, 0, 1, 2):  # the last piece comes again
         topic.where(piece == i).coalesce(1).write.mode("append").parquet(f"{tmp_path}/player_changes.parquet")
         if i != 0:
@@ -24,31 +28,24 @@ def test_any_order_of_arrival_and_a_restart_give_the_same_sessions(spark, data_r
     assert rows(got.collect()) == rows(want.fetchall())
 
 
-def test_a_late_match_joins_two_sessions():
-    # Made-up matches as (start, end, won).
-    first, last, late = (0, 1000, True), (4000, 5000, False), (2500, 3000, True)
-    assert sessions_of([last, first], gap_s=1800) == [[0, 1000, 1, 1], [4000, 5000, 1, 0]]
-    assert sessions_of([last, first, late], gap_s=1800) == [[0, 5000, 3, 2]]
-
-
-class _State:
-    """Keeps one group's state as Spark does."""
-
-    exists, get = False, None
-
-    def update(self, value):
-        self.exists, self.get = True, value
+def test_a_late_match_joins_two_sessions(spark):
+    # Made-up matches as (account, start, end, matches, wins).
+    first, last, late = (7, 0, 1000, 1, 1), (7, 4000, 5000, 1, 0), (7, 2500, 3000, 1, 1)
+    sessions = lambda *m: rows(joined(spark.createDataFrame(m, "a long, start long, end long, matches long, wins long"), ["a"], 1800).collect())
+    assert sessions(last, first) == [(7, 1, 0, 1000, 1, 1), (7, 2, 4000, 5000, 1, 0)]
+    assert sessions(last, first, late) == [(7, 1, 0, 5000, 3, 2)]
 
 
-def test_a_row_corrected_to_another_account_and_week_leaves_the_first_one():
+def test_a_match_corrected_to_another_account_and_week_leaves_the_first_one(spark, data_root, tmp_path):
+    # Made-up change messages; the last one is older than the one before it.
     week = 7 * 86_400
-    version = lambda ts, account, start: pd.DataFrame(
-        [(1, ts, 0, ts, account, start, start + 60, True)],
-        columns=["slot", "ts_ms", "partition", "offset", "account_id", "start", "end", "won"])
-    match, weeks = _State(), {}
-    current = {}
-    for df in (version(1, 7, 100), version(3, 8, week + 100), version(2, 7, 200)):  # the last one comes too late
-        for change in pd.concat(match_changes((5,), iter([df]), match)).to_dict("records"):
-            key = (change["account_id"], change["week"])
-            current[key] = pd.concat(week_sessions(1800)(key, iter([pd.DataFrame([change])]), weeks.setdefault(key, _State())))
-    assert {key: out["matches"].tolist() for key, out in current.items()} == {(7, 0): [0], (8, 1): [1]}
+    sinks = live.Sinks(str(tmp_path), keep_summary=False)
+    catalogs = live.catalogs(*(spark.read.parquet(f"{data_root}/sf0.001/{t}.parquet") for t in ("hero_catalog", "item_catalog")))
+    for batch_id, (ts, account, start) in enumerate([(1, 7, 100), (3, 8, week + 100), (2, 7, 200)]):
+        after = {"match_id": 5, "player_slot": 1, "account_id": account, "start_time": start, "duration": 60, "radiant_win": 1}
+        value = json.dumps({"payload": {"op": "u", "ts_ms": ts, "after": after}}).encode()
+        batch = spark.createDataFrame([(value, 0, batch_id)], "value binary, partition int, offset long").withColumn("timestamp", F.now())
+        live.write_batch(spark, sinks, *catalogs, batch, batch_id)
+        for _ in range(2):  # an interrupted batch runs again
+            update_sessions(spark, sinks, batch_id)
+    assert [(r.account_id, r.session_no, r.matches, r.wins) for r in read_sessions(spark, sinks).collect()] == [(8, 1, 1, 1)]
