@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from matchlake.plans.common import current_docs
+from matchlake.plans.common import current_docs, table
+from matchlake.sources.details import current_documents, slim_details
 
 DAY_S = 86_400
 
@@ -35,18 +36,31 @@ def concurrent_matches_by_cluster(spark: SparkSession, base_dir: str) -> DataFra
         F.timestamp_seconds(midnight - F.col("peak.before")).alias("peak_start"), "match_seconds")
 
 
+def _levels_reached(upgrades: Column) -> Column:
+    """(level, time) of the first upgrade at each level; entries without a level or time don't count."""
+    times = F.transform(upgrades, lambda u: F.struct(u["level"].alias("level"), u["time"].alias("time")))
+    by_level = F.sort_array(F.filter(times, lambda t: t["level"].isNotNull() & t["time"].isNotNull()))
+    # Sorted once per player: a plain expression would be computed again for each entry.
+    return F.get(F.transform(F.array(by_level), lambda s: F.filter(
+        s, lambda t, i: (i == 0) | (t["level"] != F.get(s, i - 1)["level"]))), F.lit(0))
+
+
 def hero_level_timing(spark: SparkSession, base_dir: str) -> DataFrame:
     """When players of each hero reach each level: how many do, and the earliest, median and mean second.
 
-    A level is reached with its first ability upgrade.  The median is read off
-    the counts per second, so no group has more rows than a match has seconds.
+    A level is reached with its first ability upgrade.  That is found within each
+    player's list before the documents are shuffled, and only lists of numbers
+    travel with them.  The median is read off the counts per second, so no group
+    has more rows than a match has seconds.
     """
-    players = current_docs(spark, base_dir, ["hero_id", "ability_upgrades"]).select(
-        "match_id", F.posexplode("result.players").alias("position", "p"))
-    upgrades = players.select("match_id", "position", "p.hero_id", F.inline("p.ability_upgrades")).where(
-        "level IS NOT NULL AND time IS NOT NULL")
-    reached = upgrades.groupBy("match_id", "position", "hero_id", "level").agg(F.min("time").alias("time"))
-    counts = reached.groupBy("hero_id", "level", "time").agg(F.count("*").alias("n"))
+    details = slim_details(table(spark, base_dir, "match_details"), ["hero_id", "ability_upgrades"])
+    reached = F.transform("result.players", lambda p: F.get(F.transform(
+        F.array(_levels_reached(p["ability_upgrades"])), lambda r: F.struct(
+            p["hero_id"].alias("hero_id"), r["level"].alias("level"), r["time"].alias("time"))), F.lit(0)))
+    docs = current_documents(details.withColumn("result", F.col("result").withField("players", reached)))
+    players = docs.select(F.inline("result.players"))
+    counts = (players.select("hero_id", F.inline(F.arrays_zip("level", "time")))
+              .groupBy("hero_id", "level", "time").agg(F.count("*").alias("n")))
     group = Window.partitionBy("hero_id", "level")
     half = counts.withColumns({"so_far": F.sum("n").over(group.orderBy("time")), "all": F.sum("n").over(group)})
     return half.groupBy("hero_id", "level").agg(

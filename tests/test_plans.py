@@ -9,7 +9,7 @@ import re
 from pyspark.sql import functions as F
 
 from matchlake.operators.tables import touched_partitions
-from matchlake.plans import changes, dashboard
+from matchlake.plans import changes, dashboard, timing
 from matchlake.plans.common import current_players, table
 from matchlake.streaming import enrichment as live
 
@@ -75,3 +75,9 @@ def test_groupings_by_match_reuse_the_current_document_partitioning(spark, data_
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     shuffles = [line for line in plan.splitlines() if re.match(r"^\(\d+\) Exchange\b", line)]
     assert len(shuffles) == 2
+
+
+def test_levels_are_found_without_a_group_per_player(spark, data_root):
+    plan = _formatted(timing.hero_level_timing(spark, f"{data_root}/sf0.001"))
+    keys = [line for line in plan.splitlines() if line.startswith("Keys")]
+    assert keys and not [line for line in keys if "match_id" in line]
