@@ -14,7 +14,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from matchlake.llm import (components, decontaminate, language, linededup, maintext, mixing, quality, sampling, simhash,
+from matchlake.llm import (components, decontaminate, language, linededup, maintext, mixing, quality, sampling, scratch, simhash,
                            tokencount, toxicity, urlrules)
 
 WORDS = "river stone cloud paper green walks under seven birds evening light market quiet over music bridge train apple".split()
@@ -149,6 +149,28 @@ def test_allowed_edits_grow_with_the_line(spark):
     assert len(want) > 100 and {frozenset(r) for r in linededup.similar_lines(df).collect()} == want
 
 
+def test_lines_compared_in_shares_give_the_same_pairs(spark, monkeypatch):
+    lines = [prose(700 + i, 3 + i % 40) for i in range(120)]
+    lines += [x[:30] + "x" + x[31:] for x in lines if len(x) > 40] + [x.replace(" ", "") for x in lines] + [x.replace(" ", "", 1) for x in lines]
+    df = spark.createDataFrame([(x,) for x in set(lines)], "line string")
+    want = {frozenset(r) for r in linededup.similar_lines(df).collect()}
+    monkeypatch.setattr(linededup, "LEAST_SHARE", 1)
+    assert len(want) > 100 and {frozenset(r) for r in linededup.similar_lines(df).collect()} == want
+
+
+def test_shuffled_files_go_once_a_table_is_written(spark):
+    def shuffled():
+        files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return sum(files.apply(i).getName().startswith("shuffle_") for i in range(files.size()))
+
+    before = shuffled()
+    table = scratch.written(spark.range(1000).repartition(3).groupBy(F.col("id") % 7).count(), "counts")
+    deadline = time.time() + 20
+    while shuffled() > before and time.time() < deadline:
+        time.sleep(0.2)
+    assert shuffled() <= before and table.count() == 7
+
+
 def test_line_with_one_word_changed_is_removed(spark):
     line = "The old bridge over the river stays closed to all traffic until the evening, as the town council said in a short notice."
     docs = spark.createDataFrame([(1, line), (2, line.replace("evening", "weekend"))], "doc_id long, text string")
