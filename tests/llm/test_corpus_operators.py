@@ -116,6 +116,21 @@ def test_edit_distance_matches_levenshtein(spark, edits):
     assert df.where(linededup.within_edits(F.col("a"), F.col("b"), edits) != (F.levenshtein("a", "b") <= edits)).count() == 0
 
 
+def test_edit_distance_of_lines_with_common_words(spark):
+    rng = random.Random(3)
+    pairs = [("a b c", "a c"), ("a a a", "a a"), ("a", "a "), (" a", "a"), ("a b", "ab"), ("", "a"), ("a b", "a b")]
+    for _ in range(600):
+        a = [rng.choice(["a", "b", "ab", "é", ""]) for _ in range(rng.randint(1, 9))]
+        b = list(a)
+        for _ in range(rng.randint(0, 3)):
+            at = rng.randrange(len(b) + 1)
+            b[at:at + rng.randint(0, 1)] = rng.choice([[], ["a"], ["bb"], ["é", "a"]])
+        pairs.append((" ".join(a), " ".join(b)))
+    df = spark.createDataFrame(pairs, "a string, b string")
+    for edits in range(5):
+        assert df.where(linededup.within_edits(F.col("a"), F.col("b"), edits) != (F.levenshtein("a", "b") <= edits)).count() == 0
+
+
 @pytest.mark.parametrize("edits", [1, 2])
 def test_similar_lines_finds_every_pair(spark, edits):
     rng = random.Random(7)
