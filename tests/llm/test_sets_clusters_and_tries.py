@@ -63,6 +63,25 @@ def test_similar_documents_without_ids_or_rows(spark):
     assert setjoin.similar_documents(docs.limit(0)).collect() == []
 
 
+def test_edited_copies_of_a_text_do_not_meet_each_other(spark, monkeypatch):
+    rng = random.Random(2)
+    base = [f"w{i}" for i in range(150)]
+
+    def copy(edits):  # edits so far apart that each changes four shingles
+        return " ".join(f"new{rng.randrange(10**9)}" if i in edits else w for i, w in enumerate(base))
+
+    # Two edits leave a copy similar to the text, three don't.
+    texts = [" ".join(base)] + [copy(rng.sample(range(5, 145, 5), n)) for n in (2, 3) for _ in range(40)]
+    tables = {}
+    write = setjoin.written
+    monkeypatch.setattr(setjoin, "written", lambda df, name: tables.setdefault(name, []).append(write(df, name)) or tables[name][-1])
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.id: r.component for r in setjoin.similar_documents(docs, shingle_words=4, percent=85).collect()}
+    assert [got[i] for i in range(41)] == [0] * 41
+    (matrix,) = tables["token-group-matrix"]
+    assert matrix.groupBy("token").count().agg(F.max("count")).first()[0] == 1
+
+
 @pytest.mark.parametrize("k", [1, 2, 9, 40])
 def test_nearest_centroid_matches_all_distances(k):
     rng = np.random.default_rng(k)
